@@ -1,0 +1,17 @@
+from conftest import duck
+from helpers import assert_same_bag, duck_bag, spark_bag
+
+from windvane.plans import marts
+from windvane.reference_sql import DEFAULT_DAY_SQL, hourly_mart_sql
+
+CITIES = ["valmora", "brenik", "saint_aurelle", "kestrow"]
+
+
+def test_mart_temp_matches_reference(spark, mid_dir):
+    df = marts.mart_temp(spark, mid_dir)
+    cols = ["date"] + [f"temp_{c}" for c in CITIES]
+    assert df.columns == cols
+    got = spark_bag(df, cols)
+    want = duck_bag(duck(mid_dir), hourly_mart_sql("temp", "temp", DEFAULT_DAY_SQL), cols)
+    assert sum(want.values()) > 0
+    assert_same_bag(got, want)
