@@ -65,9 +65,13 @@ def _kind_ok(kind: Column, expected: str) -> Column:
     return _is_number_kind(kind) | (kind == _JSON_NULL)
 
 
-def is_json_object(body: Column, payload: Column) -> Column:
-    """True when the body parsed and its top-level value is an object."""
-    return payload.isNotNull() & F.regexp_like(body, F.lit(r"^[ \t\r\n]*\{"))
+def is_json_object(payload: Column) -> Column:
+    """True when the body parsed and its top-level value is an object.
+
+    Reading the value as an empty struct succeeds exactly for objects and
+    does not copy any of their fields.
+    """
+    return F.try_variant_get(payload, "$", "struct<>").isNotNull()
 
 
 def has_wrong_kind(payload: Column) -> Column:
@@ -95,13 +99,22 @@ def lacks_required(payload: Column) -> Column:
     )
 
 
-def reject_reason(status: Column, body: Column, payload: Column) -> Column:
-    """First failing rule of a response, or NULL for a usable one."""
-    return (
-        F.when(status.isNull() | (status != 200), F.lit(HTTP_ERROR))
-        .when(~is_json_object(body, payload) | has_wrong_kind(payload), F.lit(MALFORMED))
-        .when(lacks_required(payload), F.lit(MISSING_FIELD))
+def reject_reason(status: Column, payload: Column) -> Column:
+    """First failing rule of a response, or NULL for a usable one.
+
+    The three tests are evaluated side by side and the first true one is
+    picked with ``array_position``.  A ``CASE WHEN`` chain would put the body
+    parse only in conditional branches, where Spark's common-subexpression
+    elimination does not reach, and the body would be parsed again for every
+    field test (about 45 times per row instead of once).
+    """
+    tests = F.array(
+        status.isNull() | (status != 200),
+        ~is_json_object(payload) | has_wrong_kind(payload),
+        lacks_required(payload),
     )
+    labels = F.array(F.lit(HTTP_ERROR), F.lit(MALFORMED), F.lit(MISSING_FIELD))
+    return F.get(labels, F.array_position(tests, F.lit(True)) - 1)
 
 
 def measure(payload: Column, name: str) -> Column:

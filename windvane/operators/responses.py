@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from windvane.functions import payload as P
 from windvane.functions.time import to_obs_day
-from windvane.schema import MEASURE_NAMES, OBSERVATION_COLUMNS, REJECT_COLUMNS
+from windvane.schema import MEASURE_NAMES, REJECT_COLUMNS
 
 RESPONSE_COLUMNS = [
     "resp_id", "loc_id", "city", "run_ts", "received_at", "poll_kind",
@@ -36,59 +36,69 @@ def dedupe_responses(responses: DataFrame) -> DataFrame:
     ).select(*RESPONSE_COLUMNS, "copies")
 
 
-def with_payload(responses: DataFrame) -> DataFrame:
-    """Add the parsed body (``payload``, a VARIANT) and ``reject_reason``."""
-    parsed = responses.withColumn("payload", P.parse_payload(F.col("body")))
-    return parsed.withColumn(
-        "reject_reason", P.reject_reason(F.col("status"), F.col("body"), F.col("payload"))
+def labelled(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Responses with ``reject_reason`` and every observation column, one projection.
+
+    The body is parsed by a single expression that all outputs share, so
+    Spark's common-subexpression elimination parses each body once per row.
+    Callers filter on ``reject_reason`` only after :func:`one_per_response`:
+    a filter directly above this projection would be pushed below it and
+    copy the parse into the filter.
+    """
+    payload = P.parse_payload(F.col("body"))
+    keep = keep if keep is not None else ["resp_id", "loc_id", "city", "run_ts"]
+    measures = [P.measure(payload, m).alias(m) for m in MEASURE_NAMES]
+    return responses.select(
+        *keep,
+        P.reject_reason(F.col("status"), payload).alias("reject_reason"),
+        *measures,
+        P.extra_measures(payload).alias("extra"),
     )
 
 
 def classify(responses: DataFrame) -> DataFrame:
     """One row per response: ids, run time, status and ``reject_reason``."""
-    labelled = with_payload(responses).select(
-        "resp_id", "loc_id", "city", "run_ts", "status", "reject_reason"
+    payload = P.parse_payload(F.col("body"))
+    labels = responses.select(
+        "resp_id", "loc_id", "city", "run_ts", "status",
+        P.reject_reason(F.col("status"), payload).alias("reject_reason"),
     )
-    return one_per_response(labelled)
+    return one_per_response(labels)
 
 
-def flatten(parsed: DataFrame) -> DataFrame:
-    """Observation columns from rows carrying ``payload``; validity is not checked here."""
-    measures = [P.measure(F.col("payload"), m).alias(m) for m in MEASURE_NAMES]
-    return parsed.select(
-        "resp_id",
-        "loc_id",
-        "city",
-        F.col("run_ts").alias("obs_ts"),
-        *measures,
-        P.extra_measures(F.col("payload")).alias("extra"),
+def _as_observations(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("reject_reason").isNull()).select(
+        "resp_id", "loc_id", "city", F.col("run_ts").alias("obs_ts"), *MEASURE_NAMES, "extra",
         to_obs_day(F.col("run_ts")).alias("obs_day"),
     )
 
 
-def observations(responses: DataFrame, dedupe: bool = True) -> DataFrame:
+def observations(responses: DataFrame) -> DataFrame:
     """Typed observations of the valid responses, one per ``resp_id``.
 
     Filter ``responses`` on plain columns (``loc_id``, ``run_ts``) before
     calling this: such filters reach the Parquet scan and spare the parse.
     """
-    parsed = with_payload(responses).where(F.col("reject_reason").isNull())
-    obs = flatten(parsed).select(*OBSERVATION_COLUMNS)
-    return one_per_response(obs) if dedupe else obs
+    return _as_observations(one_per_response(labelled(responses)))
 
 
 def rejects(responses: DataFrame) -> DataFrame:
-    """Responses that cannot become observations, with body and reason."""
-    labelled = with_payload(responses).where(F.col("reject_reason").isNotNull())
-    return one_per_response(labelled.select(*REJECT_COLUMNS))
+    """Responses that cannot become observations, with body and reason verbatim."""
+    payload = P.parse_payload(F.col("body"))
+    rows = responses.select(
+        "resp_id", "loc_id", "city", "run_ts", "received_at", "status", "body",
+        P.reject_reason(F.col("status"), payload).alias("reject_reason"),
+    )
+    return one_per_response(rows).where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 def split_outcomes(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid observations and rejects from one parse of the input."""
-    labelled = with_payload(responses)
-    good = flatten(labelled.where(F.col("reject_reason").isNull())).select(*OBSERVATION_COLUMNS)
-    bad = labelled.where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
-    return one_per_response(good), one_per_response(bad)
+    """Valid observations and rejects of the same input.
+
+    The two outputs are separate plans; materialize the input first when it
+    is expensive to read twice.
+    """
+    return observations(responses), rejects(responses)
 
 
 def extra_measure_rows(responses: DataFrame) -> DataFrame:
