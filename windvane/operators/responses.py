@@ -83,11 +83,16 @@ def observations(responses: DataFrame) -> DataFrame:
 
 
 def rejects(responses: DataFrame) -> DataFrame:
-    """Responses that cannot become observations, with body and reason verbatim."""
+    """Responses that cannot become observations, with body and reason verbatim.
+
+    Only rejected rows keep their body through the deduplication shuffle.
+    """
     payload = P.parse_payload(F.col("body"))
+    reason = P.reject_reason(F.col("status"), payload)
     rows = responses.select(
-        "resp_id", "loc_id", "city", "run_ts", "received_at", "status", "body",
-        P.reject_reason(F.col("status"), payload).alias("reject_reason"),
+        "resp_id", "loc_id", "city", "run_ts", "received_at", "status",
+        F.when(reason.isNotNull(), F.col("body")).alias("body"),
+        reason.alias("reject_reason"),
     )
     return one_per_response(rows).where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
 
