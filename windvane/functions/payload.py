@@ -65,13 +65,17 @@ def _kind_ok(kind: Column, expected: str) -> Column:
     return _is_number_kind(kind) | (kind == _JSON_NULL)
 
 
+def _is_object_at(payload: Column, path: str) -> Column:
+    return F.try_variant_get(payload, path, "struct<>").isNotNull()
+
+
 def is_json_object(payload: Column) -> Column:
     """True when the body parsed and its top-level value is an object.
 
     Reading the value as an empty struct succeeds exactly for objects and
     does not copy any of their fields.
     """
-    return F.try_variant_get(payload, "$", "struct<>").isNotNull()
+    return _is_object_at(payload, "$")
 
 
 def has_wrong_kind(payload: Column) -> Column:
@@ -89,11 +93,15 @@ def object_map(payload: Column, path: str) -> Column:
 
 
 def lacks_required(payload: Column) -> Column:
-    """True when main or wind is not an object, or clouds.all has no value."""
+    """True when main or wind is not an object, or clouds.all has no value.
+
+    The object tests read the value as an empty struct, which copies none
+    of its fields.
+    """
     clouds_kind = _kind(payload, "$.clouds.all")
     return (
-        object_map(payload, "$.main").isNull()
-        | object_map(payload, "$.wind").isNull()
+        ~_is_object_at(payload, "$.main")
+        | ~_is_object_at(payload, "$.wind")
         | clouds_kind.isNull()
         | (clouds_kind == _JSON_NULL)
     )
@@ -160,5 +168,8 @@ def extra_measures(payload: Column) -> Column:
     """
     main_extra = _numeric_extras(object_map(payload, "$.main"), MAIN_KEYS)
     wind_extra = _numeric_extras(object_map(payload, "$.wind"), WIND_KEYS)
-    main_only = F.map_filter(main_extra, lambda k, v: ~F.map_contains_key(wind_extra, k))
-    return F.map_concat(main_only, wind_extra)
+    # The merge lambda uses only its own arguments.  A lambda that refers to
+    # another column expression (say, filtering main's keys by wind's map) can
+    # see that expression as NULL once Spark hoists it as a common
+    # subexpression, and then silently drops main's keys.
+    return F.map_zip_with(main_extra, wind_extra, lambda k, m, w: F.coalesce(w, m))

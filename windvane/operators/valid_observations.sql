@@ -60,3 +60,23 @@ valid_obs AS (
     FROM labelled
     WHERE reject_reason IS NULL
 )
+,
+extra_keys AS (
+    SELECT *,
+        list_filter(coalesce(json_keys(p, '$.main'), []), lambda k: k NOT IN
+            ('temp', 'feels_like', 'temp_min', 'temp_max', 'pressure', 'humidity', 'sea_level', 'grnd_level')
+            AND json_type(p -> '$.main', '$."' || k || '"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS main_keys,
+        list_filter(coalesce(json_keys(p, '$.wind'), []), lambda k: k NOT IN ('speed', 'deg', 'gust')
+            AND json_type(p -> '$.wind', '$."' || k || '"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS wind_keys
+    FROM valid_obs
+),
+valid_obs_extra AS (
+    SELECT *,
+        map_concat(
+            map_from_entries(list_transform(list_filter(main_keys, lambda k: NOT list_contains(wind_keys, k)),
+                lambda k: {'key': k, 'value': (p -> '$.main' ->> ('$."' || k || '"'))::DOUBLE})),
+            map_from_entries(list_transform(wind_keys,
+                lambda k: {'key': k, 'value': (p -> '$.wind' ->> ('$."' || k || '"'))::DOUBLE}))
+        ) AS extra
+    FROM extra_keys
+)
