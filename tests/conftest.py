@@ -1,10 +1,12 @@
 import os
+import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(__file__))
+
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -15,15 +17,15 @@ def _data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (
+    session = (
         SparkSession.builder.master("local[4]")
         .appName("windvane-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .getOrCreate()
     )
-    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="windvane-ckpt-"))
@@ -50,8 +52,6 @@ def odd_dir(data_root) -> str:
     return os.path.join(data_root, "odd")
 
 
-def duck(tables_dir: str):
-    con = duckdb.connect()
-    for name in ("responses", "locations", "archive_obs", "run_log"):
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
-    return con
+@pytest.fixture()
+def scratch():
+    return tempfile.mkdtemp(prefix="windvane-test-")
