@@ -50,9 +50,18 @@ def parse_payload(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
+def _field(payload: Column, path: str) -> Column:
+    """The value at ``path`` as a VARIANT; NULL when absent.
+
+    Kind tests and typed values both start from this expression, so Spark
+    evaluates it once per field and row and both reuse it.
+    """
+    return F.try_variant_get(payload, path, "variant")
+
+
 def _kind(payload: Column, path: str) -> Column:
     """Type name of the value at ``path`` (``VOID`` for JSON null, NULL when absent)."""
-    return F.schema_of_variant(F.try_variant_get(payload, path, "variant"))
+    return F.schema_of_variant(_field(payload, path))
 
 
 def _is_number_kind(kind: Column) -> Column:
@@ -129,7 +138,7 @@ def measure(payload: Column, name: str) -> Column:
     """One declared measure, typed; NULL when absent or JSON null."""
     for column, path, expected in DECLARED_FIELDS:
         if column == name:
-            return F.try_variant_get(payload, path, "bigint" if expected == "integer" else "double")
+            return F.try_variant_get(_field(payload, path), "$", "bigint" if expected == "integer" else "double")
     raise KeyError(name)
 
 
