@@ -29,7 +29,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "responses")
+    """The landed responses, spread over every task slot when the files split too coarsely.
+
+    Parsing bodies is the costliest per-row work of the jobs, and it runs in
+    the scan's tasks.  A scan makes one task per file split, and a Parquet
+    split is at least one row group, so a few large files can give fewer
+    tasks than the cluster has slots and leave most cores idle.  Only then
+    are the rows dealt round-robin over all slots (filters and column pruning
+    still reach the scan below the exchange).  A cluster reading many files
+    already has more splits than slots, and the scan is returned as it is.
+    """
+    return spread_over_slots(read_table(spark, tables_dir, "responses"))
+
+
+def spread_over_slots(scan: DataFrame) -> DataFrame:
+    """Round-robin ``scan`` over the default parallelism if it has fewer partitions."""
+    slots = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= slots:
+        return scan
+    return scan.repartition(slots)
 
 
 def read_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
