@@ -91,6 +91,11 @@ def location_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.location_day_coverage(observations(read_responses(spark, tables_dir)))
 
 
+def city_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily temperature range and mean, rain and snow totals per location, over every day."""
+    return Q.daily_summary(observations(read_responses(spark, tables_dir)))
+
+
 def ingest_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable and failed responses per run day and reason."""
     return Q.ingest_status_by_day(classify(read_responses(spark, tables_dir)))
