@@ -45,10 +45,11 @@ def labelled(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     a filter directly above this projection would be pushed below it and
     copy the parse into the filter.
     """
-    payload = P.parse_payload(F.col("body"))
     keep = keep if keep is not None else ["resp_id", "loc_id", "city", "run_ts"]
+    parsed = with_payload(responses, list(dict.fromkeys([*keep, "status"])))
+    payload = F.col(PAYLOAD)
     measures = [P.measure(payload, m).alias(m) for m in MEASURE_NAMES]
-    return responses.select(
+    return parsed.select(
         *keep,
         P.reject_reason(F.col("status"), payload).alias("reject_reason"),
         *measures,
@@ -56,6 +57,22 @@ def labelled(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+PAYLOAD = "payload"
+
+
+def with_payload(responses: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` plus the body parsed once into a VARIANT column ``payload``.
+
+    The parse gets a projection of its own because the map of undeclared keys
+    is built by higher-order functions, which Spark evaluates outside
+    generated code: handed the body, they would parse it again for ``main``
+    and for ``wind``, despite common-subexpression elimination.  Spark does
+    not merge the two projections, since the parse is costly and used many
+    times.
+    """
+    return responses.select(*keep, P.parse_payload(F.col("body")).alias(PAYLOAD))
+
+
 def classify(responses: DataFrame) -> DataFrame:
     """One row per response: ids, run time, status and ``reject_reason``."""
     payload = P.parse_payload(F.col("body"))
