@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windvane.functions.text import object_key, request_url
-from windvane.functions.time import as_date, as_datetime, in_day
+from windvane.functions.time import as_date, as_datetime, in_day, ntz_literal
 from windvane.operators import archive as A
 from windvane.operators import gates as G
 from windvane.operators import quality as Q
@@ -96,6 +96,22 @@ def city_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.daily_summary(observations(read_responses(spark, tables_dir)))
 
 
+def stale_locations(spark: SparkSession, tables_dir: str, as_of: str | dt.datetime | None = None,
+                    threshold_hours: float = 3.0) -> DataFrame:
+    """Active locations without a valid observation in the ``threshold_hours`` before ``as_of``.
+
+    ``as_of`` defaults to the latest run.  Responses after ``as_of`` are left
+    out at the scan, so the report reads as it would have at that time.
+    """
+    responses = read_responses(spark, tables_dir)
+    if as_of is None:
+        t = responses.agg(F.max("run_ts").alias("m")).first()["m"]
+    else:
+        t = as_datetime(as_of)
+    obs = observations(responses.where(F.col("run_ts") <= ntz_literal(t)))
+    return Q.stale_locations(obs, read_locations(spark, tables_dir), t, threshold_hours)
+
+
 def ingest_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable and failed responses per run day and reason."""
     return Q.ingest_status_by_day(classify(read_responses(spark, tables_dir)))
