@@ -68,6 +68,13 @@ class ChunkEncoder:
         self._tokenizer.encode_special_tokens = True
         self._forget()
 
+    def token_bytes(self) -> np.ndarray:
+        """The number of bytes of text that each id stands for: one for each character of its name."""
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        return sizes
+
     def _forget(self) -> None:
         self._number = _Numbers()
         self._ids = np.zeros(0, np.uint32)
