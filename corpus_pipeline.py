@@ -17,14 +17,14 @@ from windvane.llm.jaccard_join import similar_documents
 from windvane.llm.packing import packed_documents
 from windvane.llm.personal_data import personal_spans, redacted, train_span_classifier
 from windvane.llm.tokenizer import tokenizer_path
-from windvane.llm.toxicity import toxicity_scores, train_toxicity
+from windvane.llm.toxicity import toxicity_score, train_toxicity
 from windvane.session import work_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the toxicity classifier scores below a half."""
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity_scores(docs, model).where("score < 0.5").drop("score")
+    return docs.where(toxicity_score("text", model) < 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +41,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind, and count the characters anew."""
-    found = personal_spans(docs, train_span_classifier(docs))
-    cleaned = found.withColumn("text", redacted(F.col("text"), F.col("spans")))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    found = personal_spans(rows, train_span_classifier(docs)).withColumn("text", redacted(F.col("text"), F.col("spans")))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*[new.get(name, F.col("doc")[name]).alias(name) for name in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Groups of digits; those with fewer than NUMBER_DIGITS digits are no candidates.
-NUMBERS = r"(?<![0-9.+-])\(?[0-9]{2,}+(?:[)\x20./-]{1,2}[0-9]{2,}+){0,5}+"
+NUMBERS = r"(?<![A-Za-z0-9.+-])\(?[0-9]{2,}+(?:[)\x20./-]{1,2}[0-9]{2,}+){0,5}+(?![A-Za-z0-9])"
 NUMBER_DIGITS = 9
 #: A text without this has no match of the pattern.
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}

@@ -158,18 +158,18 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return ToxicityModel(model.words, weights[:-1], float(weights[-1]))
 
 
-def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1, to ``docs``, whose other columns stay; a null text counts as empty."""
+def toxicity_score(text: str, model: ToxicityModel) -> F.Column:
+    """The score, from 0 to 1, of the text in a column; null counts as empty."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.scores(pa.array(texts, pa.string(), from_pandas=True)))
 
-    return docs.withColumn("score", score("text"))
+    return score(text)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document."""
     docs, labels = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("documents", "labels"))
-    scored = toxicity_scores(docs.select("doc_id", "text"), train_toxicity(docs, labels))
+    scored = docs.select("doc_id", toxicity_score("text", train_toxicity(docs, labels)).alias("score"))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", F.expr("if(score >= 0.5, 1, 0)").alias("predicted"))
