@@ -35,7 +35,6 @@ def section_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
 
     def attribute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(vocabulary)
-        token_bytes = encoder.token_bytes()
         for batch in text_slices(batches):
             ids, _ = encoder.encode(texts_of(batch))
             texts = pc.fill_null(batch.column("text"), "")
@@ -43,8 +42,8 @@ def section_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
             text_ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
             ends = np.union1d(np.flatnonzero(data == LINE_END) + 1, text_ends[text_ends > 0])
             starts = np.concatenate([[0], ends])[:-1]
-            token_ends = np.cumsum(token_bytes[ids])
-            section = np.searchsorted(ends, token_ends - token_bytes[ids], side="right")
+            token_ends = np.cumsum(encoder.token_bytes[ids])
+            section = np.searchsorted(ends, token_ends - encoder.token_bytes[ids], side="right")
             crossing = token_ends > ends[section]
             row = np.searchsorted(text_ends, starts, side="right")
             first = np.searchsorted(row, row)  # section of the same text

@@ -93,7 +93,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id:
 
     The ids are kept in a table beside the store between the two passes, counting
     and coding.  The table of ranks goes to every task; it has one entry for each
-    id of the vocabulary at most.
+    id of the vocabulary at most.  The documents are dealt to parts of about equal size by
+    the quantiles of doc_id, so that the coding runs once, not again for a sample.
     """
     spark = docs.sparkSession
     encoded_path = f"{path}/encoded"
@@ -104,17 +105,20 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id:
     spark.createDataFrame(list(enumerate(by_count)), schema).coalesce(1).write.parquet(f"{path}/ranks")
     rank_of = np.zeros(max(by_count, default=0) + 1, np.uint32)
     rank_of[by_count] = np.arange(len(by_count))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    borders = encoded.approxQuantile("doc_id", [part / parts for part in range(1, parts)], 0.2 / parts)
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "ids"):
             ids, counts = joined_binary(batch.column("ids"), "<u4")
             control, data, control_ends, data_ends = encode_ranks(rank_of[ids], counts)
-            columns = [batch.column("doc_id"), batch.column("n_tokens"), binary_column(control, control_ends), binary_column(data, data_ends)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "control", "data"])
+            part = np.searchsorted(borders, batch.column("doc_id").to_numpy()).astype(np.int32)
+            columns = [batch.column("doc_id"), pa.array(part), batch.column("n_tokens"), binary_column(control, control_ends), binary_column(data, data_ends)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "n_tokens", "control", "data"])
 
-    coded = encoded.mapInArrow(code, "doc_id long, n_tokens long, control binary, data binary")
-    in_order = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "data")
-    in_order.withColumn("part", F.spark_partition_id()).write.option("compression", "zstd").parquet(f"{path}/tokens")
+    coded = encoded.mapInArrow(code, "doc_id long, part int, n_tokens long, control binary, data binary")
+    in_order = coded.repartitionById(parts, "part").sortWithinPartitions("doc_id", "data")
+    in_order.write.option("compression", "zstd").parquet(f"{path}/tokens")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

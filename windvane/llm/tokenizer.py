@@ -23,6 +23,8 @@ _OTHER_BLANKS = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace() a
 _BLANK_PAIRS = ["  ", " \n", "\n ", "\n\n"]
 #: Characters of chunks that a worker remembers before it starts afresh.
 _REMEMBERED_CHARS = 16_000_000
+#: New chunks that are encoded as one text at most.
+_JOINED_CHUNKS = 1_000
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -66,14 +68,11 @@ class ChunkEncoder:
 
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
         self._tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def token_bytes(self) -> np.ndarray:
-        """The number of bytes of text that each id stands for: one for each character of its name."""
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
-        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-        return sizes
+        #: Bytes of text that each id stands for: one for each character of its name.
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget()
 
     def _forget(self) -> None:
         self._number = _Numbers()
@@ -82,12 +81,17 @@ class ChunkEncoder:
         self._chars = 0
 
     def _learn(self) -> None:
-        new, self._number.new = self._number.new, []
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(list(map(_chunk, new)), add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(new))
-        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
-        self._ids = np.concatenate([self._ids, flat])
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
+        """Encode the new chunks, many in one text where it will be cut between them anyway."""
+        new, self._number.new = list(map(_chunk, self._number.new)), []
+        joins = [False, *(after[0].isspace() and not before[-1].isspace() for before, after in zip(new, new[1:]))]
+        starts = [i for i, joined in enumerate(joins) if not joined or i % _JOINED_CHUNKS == 0]
+        texts = ["".join(new[start:end]) for start, end in zip(starts, [*starts[1:], len(new)])]
+        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32, sum(map(len, encoded)))
+        chunk_ends = np.cumsum([len(chunk.encode()) for chunk in new])
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), chunk_ends) + 1
+        self._ends = np.concatenate([self._ends, len(self._ids) + ends])
+        self._ids = np.concatenate([self._ids, ids])
         self._chars += sum(map(len, new))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
