@@ -7,6 +7,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Bytes of text that a task works on at a time; a longer text is a slice of its own.
 SLICE_BYTES = 2_000_000
@@ -24,6 +26,11 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
             yield batch.slice(start, end - start)
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """Only doc_id and text, without rows that have no doc_id."""
+    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+
+
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The texts as Python strings; null counts as empty."""
     return pc.fill_null(batch.column(column), "").to_pylist()

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windvane.llm.batches import text_slices
+from windvane.llm.batches import identified, text_slices
 from windvane.llm.words import NOT_ALPHANUMERIC, mixed, word_hashes
 
 #: Places of a run of words that each mask looks at.
@@ -109,7 +109,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ten words are too short to tell a leak from chance and aren't searched.  A benchmark of
     more than BLOCK_WORDS words is searched in blocks, each in a pass of its own.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = identified(docs)
 
     def searched(block: BenchmarkBlock) -> DataFrame:
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windvane.llm.batches import binary_column, text_slices
+from windvane.llm.batches import binary_column, identified, text_slices
 from windvane.llm.components import components
 from windvane.llm.words import mixed, shingle_hashes, word_hashes
 from windvane.session import work_path
@@ -178,7 +178,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     named by its smallest doc_id.  Equal sets form one class, of which only the first
     document is compared.  A text that is null or without words is linked with nothing.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = identified(docs)
     described = _written(_described(docs), "ngram-branches")
     with_words = described.where("n_shingles > 0")
     classes = with_words.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first_id"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windvane.llm.batches import binary_column, text_slices, texts_of
+from windvane.llm.batches import binary_column, identified, text_slices, texts_of
 from windvane.llm.tokenizer import encoder_of, read_vocabulary, tokenizer_path
 from windvane.session import work_path
 
@@ -44,7 +44,7 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, end_id: int, max_length:
             columns = [batch.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(length), pa.array(counts[row]), binary_column(ids, np.cumsum(length))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, PIECE_SCHEMA)
+    return identified(docs).mapInArrow(encode, PIECE_SCHEMA)
 
 
 def place_lengths(histogram: dict[int, int], max_length: int) -> pd.DataFrame:

@@ -15,9 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from windvane.llm.batches import text_slices, texts_of
+from windvane.llm.batches import identified, text_slices, texts_of
 from windvane.llm.tokenizer import encoder_of, read_vocabulary, tokenizer_path
 
 LINE_END = ord("\n")
@@ -58,7 +57,7 @@ def section_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "section", "start", "end", "n_tokens", "n_crossing"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(attribute, SECTION_SCHEMA)
+    return identified(docs).mapInArrow(attribute, SECTION_SCHEMA)
 
 
 def document_section_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

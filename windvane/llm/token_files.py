@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windvane.llm.batches import binary_column, joined_binary, text_slices, texts_of
+from windvane.llm.batches import binary_column, identified, joined_binary, text_slices, texts_of
 from windvane.llm.tokenizer import encoder_of, read_vocabulary, tokenizer_path
 from windvane.session import work_path
 
@@ -70,7 +70,7 @@ def _encoded(docs: DataFrame, vocabulary: bytes, end_id: int) -> DataFrame:
             columns = [batch.column("doc_id"), pa.array(counts + 1), binary_column(ids, np.cumsum(counts + 1))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
+    return identified(docs).mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
 
 
 def _id_counts(encoded: DataFrame) -> DataFrame:
