@@ -13,8 +13,9 @@ for a chance of about one in 10**8 per pair; small sets use the exact rule that
 similar sets share one of their first few n-grams.
 
 A large group of similar documents would make a pair of every two.  Each branch
-therefore tries its documents against one of them first; only documents of a branch
-that are not connected after that, by whatever path, are tried against each other.
+therefore tries its documents against one of them first.  Only branches whose documents
+are not all connected after that, by whatever path, bring their sets together, in blocks
+of bounded size, and compare them there without making pairs.
 """
 
 from __future__ import annotations
@@ -40,11 +41,11 @@ ORDERS, BRANCH_DEPTH = 40, 4
 SMALL_SET = 30
 #: Levels of the prefix tree; each holds the n-grams of one range of the global order.
 LEVELS = 8
-#: Partners of one document that are compared in one group.
-GROUP_PARTNERS = 256
+#: Partners of one document that are compared in one group, and documents of a branch in one block.
+GROUP_PARTNERS, BLOCK_DOCUMENTS = 256, 2_048
 
 _ORDER_FACTORS = mixed(np.arange(1, ORDERS + 1, dtype=np.uint64)) | np.uint64(1)
-_LEVEL_STARTS = (np.arange(1, LEVELS, dtype=np.uint64) << np.uint64(61)).astype(np.uint64)
+_LEVEL_SHIFT = np.uint64(64 - LEVELS.bit_length() + 1)
 
 
 def ngram_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -97,39 +98,63 @@ def _with_sets(docs: DataFrame) -> DataFrame:
 
 
 class PrefixTree:
-    """Sets in the global order, sharing the nodes of equal beginnings."""
-
-    def __init__(self):
-        self._root = self._node()
-
-    @staticmethod
-    def _node() -> dict:
-        return {"children": {}, "smallest": 1 << 62, "longest_rest": 0, "members": []}
-
-    def add(self, member: int, ngrams: np.ndarray) -> None:
-        cuts = [0, *np.searchsorted(ngrams, _LEVEL_STARTS).tolist(), len(ngrams)]
-        node = self._root
-        for start, end in zip(cuts, cuts[1:]):
-            node = node["children"].setdefault(ngrams[start:end].tobytes(), self._node())
-            node["smallest"] = min(node["smallest"], len(ngrams))
-            node["longest_rest"] = max(node["longest_rest"], len(ngrams) - end)
-        node["members"].append((member, len(ngrams)))
-
-    def similar(self, ngrams: np.ndarray) -> Iterator[int]:
-        """The members whose sets are similar to ``ngrams``."""
-        cuts = [0, *np.searchsorted(ngrams, _LEVEL_STARTS).tolist(), len(ngrams)]
-        levels = [frozenset(ngrams[start:end].tolist()) for start, end in zip(cuts, cuts[1:])]
-        size, open_nodes = len(ngrams), [(self._root, 0, 0)]
-        while open_nodes:
-            node, level, shared = open_nodes.pop()
-            for member, other in node["members"]:
-                if 100 * shared >= SIMILARITY * (size + other - shared):
-                    yield member
-            for content, child in node["children"].items():
-                now = shared + len(levels[level].intersection(np.frombuffer(content, np.uint64).tolist()))
-                most = now + min(size - cuts[level + 1], child["longest_rest"])
-                if 100 * most >= SIMILARITY * (size + child["smallest"] - most):
-                    open_nodes.append((child, level + 1, now))
+    """Sets in the global order; equal beginnings share their nodes, which are stored level by level."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array(list(map(len, sets)), np.int64)
+        ngrams = np.concatenate(sets)
+        self.known, tokens = np.unique(ngrams, return_inverse=True)
+        part = np.repeat(np.arange(len(sets)) * LEVELS, self.sizes) + (ngrams >> _LEVEL_SHIFT).astype(np.int64)
+        ends = np.cumsum(np.bincount(part, minlength=len(sets) * LEVELS)).reshape(-1, LEVELS)
+        starts = np.concatenate([[0], ends.ravel()[:-1]]).reshape(-1, LEVELS)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(ngrams))])
+        path, self.levels = np.zeros(len(sets), np.uint64), []
+        above = np.zeros(len(sets), np.int64)
+        for level in range(LEVELS):
+            path = mixed(path + np.uint64(level + 1)) + sums[ends[:, level]] - sums[starts[:, level]]
+            _, first, node = np.unique(path, return_index=True, return_inverse=True)
+            lengths = ends[first, level] - starts[first, level]
+            places = np.repeat(starts[first, level] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+            smallest, rest = np.full(len(first), 1 << 62), np.zeros(len(first), np.int64)
+            np.minimum.at(smallest, node, self.sizes)
+            np.maximum.at(rest, node, ends[:, -1] - ends[:, level])
+            self.levels.append((above[first], tokens[places], np.cumsum(lengths), smallest, rest))
+            above = node
+        self.leaf = above
+
+    def similar(self, ngrams: np.ndarray) -> np.ndarray:
+        """The places of the sets that are similar to ``ngrams``."""
+        near = np.minimum(np.searchsorted(self.known, ngrams), len(self.known) - 1)
+        present = np.zeros(len(self.known), np.int32)
+        present[near[self.known[near] == ngrams]] = 1
+        left = len(ngrams) - np.cumsum(np.bincount((ngrams >> _LEVEL_SHIFT).astype(np.int64), minlength=LEVELS))
+        shared, reachable = np.zeros(1, np.int64), np.ones(1, bool)
+        for level, (above, tokens, ends, smallest, rest) in enumerate(self.levels):
+            if not reachable.any():
+                return np.zeros(0, np.int64)
+            counts = np.concatenate([[0], np.cumsum(present[tokens])])[np.concatenate([[0], ends])]
+            shared = shared[above] + np.diff(counts)
+            most = shared + np.minimum(left[level], rest)
+            reachable = reachable[above] & (100 * most >= SIMILARITY * (len(ngrams) + smallest - most))
+        shared = shared[self.leaf]
+        return np.flatnonzero(reachable[self.leaf] & (100 * shared >= SIMILARITY * (len(ngrams) + self.sizes - shared)))
+
+
+def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
+def _groups(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[list[tuple]]:
+    """The rows of each group in turn; rows of a group follow each other and agree in their first ``keys`` columns."""
+    group: list[tuple] = []
+    for batch in text_slices(batches, "ngrams"):
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
+            if group and group[0][:keys] != row[:keys]:
+                yield group
+                group = []
+            group.append((*row[:-1], np.frombuffer(row[-1], np.uint64)))
+    if group:
+        yield group
 
 
 def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -144,26 +169,44 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     rows = own.union(partners).join(sets, "doc_id").select("a", "part", "turn", "doc_id", "ngrams")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ngrams, tree = None, None, PrefixTree()
-        for batch in text_slices(batches, "ngrams"):
-            found = []
-            columns = (batch.column(name).to_pylist() for name in ("a", "part", "turn", "doc_id", "ngrams"))
-            for a, part, turn, doc_id, content in zip(*columns):
-                if turn == 0:
-                    if key is not None:
-                        found += [(key, b) for b in tree.similar(ngrams)]
-                    key, ngrams, tree = a, np.frombuffer(content, np.uint64), PrefixTree()
-                else:
-                    tree.add(doc_id, np.frombuffer(content, np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)], ["a", "b"])
-        if key is not None:
-            found = [(key, b) for b in tree.similar(ngrams)]
-            yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+        links: list[tuple[int, int]] = []
+        for (a, _, _, _, ngrams), *others in _groups(batches, 2):
+            if others:
+                links += [(a, others[place][3]) for place in PrefixTree([row[4] for row in others]).similar(ngrams).tolist()]
+        yield _link_batch(links)
 
     together = rows.repartition("a", "part").sortWithinPartitions("a", "part", "turn")
     return together.mapInArrow(compare, "a long, b long")
 
 
+def _links_between_components(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between documents of one branch and different components.
+
+    ``members`` has key, doc_id and component.  A branch is cut into blocks by a hash of
+    the document, and every two blocks meet in a group of their own.
+    """
+    blocks = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
+    placed = members.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    met = met.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "component")
+    rows = met.join(sets, "doc_id").select("key", "low", "high", "doc_id", "component", "ngrams")
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, 3):
+            components = np.array([row[4] for row in group])
+            if (components == components[0]).all():
+                continue
+            tree, links = PrefixTree([row[5] for row in group]), []
+            for place, (_, _, _, doc_id, component, ngrams) in enumerate(group):
+                found = tree.similar(ngrams)
+                found = found[(found > place) & (components[found] != component)]
+                links += [(doc_id, group[other][3]) for other in found[np.unique(components[found], return_index=True)[1]].tolist()]
+            yield _link_batch(links)
+
+    together = rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+    return together.mapInArrow(compare, "a long, b long")
+
+
 def _written(frame: DataFrame, label: str) -> DataFrame:
     path = work_path(frame.sparkSession, label)
     frame.write.parquet(path)
@@ -194,13 +237,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     links = _written(_similar_pairs(tried, sets), "similar-pairs")
 
     found = components(links)
-    labelled = members.join(found, members["doc_id"] == found["node"], "left").select("key", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
+    labelled = members.join(found, members["doc_id"] == found["node"], "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     labelled = _written(labelled.join(split, "key"), "open-branches")
-    others = labelled.selectExpr("key", "doc_id b", "size other_size", "component other")
-    rest = labelled.withColumnRenamed("doc_id", "a").join(others, "key").where("a < b and component <> other").where(close_sizes).select("a", "b").distinct()
-    rest = rest.join(tried.selectExpr("least(a, b) a", "greatest(a, b) b"), ["a", "b"], "left_anti")
-    links = links.union(_written(_similar_pairs(_written(rest, "pairs"), sets), "similar-pairs"))
+    links = links.union(_written(_links_between_components(labelled, sets), "similar-pairs"))
 
     found = components(links)
     named = classes.join(found, classes["first_id"] == found["node"], "left").select("digest", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
