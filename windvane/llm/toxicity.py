@@ -163,7 +163,8 @@ def toxicity_score(text: str, model: ToxicityModel) -> F.Column:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(pa.array(texts, pa.string(), from_pandas=True)))
+        batch = pa.record_batch({"text": pa.array(texts, pa.string(), from_pandas=True)})
+        return pd.Series(np.concatenate([np.zeros(0), *(model.scores(part.column("text")) for part in text_slices([batch]))]))
 
     return score(text)
 
