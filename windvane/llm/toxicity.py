@@ -103,17 +103,28 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
+def _matrix(places: pd.Series, width: int) -> np.ndarray:
+    """A row for each text with a 1 at every word that it has."""
+    matrix = np.zeros((len(places), width), np.uint8)
+    matrix[np.repeat(np.arange(len(places)), places.map(len).to_numpy(int)), np.concatenate([np.zeros(0, int), *places]).astype(int)] = 1
+    return matrix
+
+
 def fit(features: np.ndarray, toxic: np.ndarray, changes: np.ndarray) -> np.ndarray:
     """Weights and bias by Newton's method; ``changes`` has what swapping names changes in the features."""
-    features = np.column_stack([features, np.ones(len(features))])
-    penalty = RIDGE * np.eye(features.shape[1])
+    size = features.shape[1] + 1
+    penalty = RIDGE * np.eye(size)
     penalty[-1, -1] = 1e-6
     penalty[:-1, :-1] += FAIRNESS * changes.T @ changes
-    weights = np.zeros(features.shape[1])
+    weights = np.zeros(size)
     for _ in range(25):
-        chance = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        slope = features.T @ (chance - toxic) + penalty @ weights
-        curve = (features * (chance * (1 - chance))[:, None]).T @ features + penalty
+        slope, curve = penalty @ weights, penalty.copy()
+        for start in range(0, len(features), 1_000):
+            part = features[start : start + 1_000].astype(float)
+            part = np.column_stack([part, np.ones(len(part))])
+            chance = 1 / (1 + np.exp(-np.clip(part @ weights, -30, 30)))
+            slope += part.T @ (chance - toxic[start : start + 1_000])
+            curve += (part * (chance * (1 - chance))[:, None]).T @ part
         step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-6:
@@ -150,11 +161,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             yield pa.RecordBatch.from_arrays([*columns, batch.column("toxic")], ["words", "swapped", "toxic"])
 
     rows = labelled.mapInArrow(describe, "words array<long>, swapped array<long>, toxic int").toPandas()
-    features, exchanged = np.zeros((2, len(rows), len(words)), np.float32)
-    for matrix, column in ((features, rows["words"]), (exchanged, rows["swapped"])):
-        matrix[np.repeat(np.arange(len(rows)), column.map(len)), np.concatenate([*column, np.zeros(0, int)]).astype(int)] = 1
-    changes = exchanged - features
-    weights = fit(features, rows["toxic"].to_numpy(float), changes[changes.any(axis=1)])
+    changed = rows[[not np.array_equal(*pair) for pair in zip(rows["words"], rows["swapped"])]]
+    changes = _matrix(changed["swapped"], len(words)).astype(float) - _matrix(changed["words"], len(words))
+    weights = fit(_matrix(rows["words"], len(words)), rows["toxic"].to_numpy(float), changes)
     return ToxicityModel(model.words, weights[:-1], float(weights[-1]))
 
 
