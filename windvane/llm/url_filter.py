@@ -40,13 +40,13 @@ def url_part(url: Column, part: int) -> Column:
 class DigestArray:
     """Rules as files: sorted keys, where each rule's text starts, the texts, and the verdicts."""
 
-    def __init__(self, folder: str):
-        self.keys, self.starts, self.texts, self.blocks, self.path_lengths = (
-            np.load(os.path.join(folder, f"{name}.npy"), mmap_mode="r") for name in ("keys", "starts", "texts", "blocks", "path_lengths")
-        )
+    FILES = ("keys", "starts", "texts", "blocks", "path_lengths")
+
+    def __init__(self, files: list[str]):
+        self.keys, self.starts, self.texts, self.blocks, self.path_lengths = (np.load(file, mmap_mode="r") for file in files)
 
     @staticmethod
-    def write(rules: Iterable[tuple[str, str]], folder: str) -> None:
+    def write(rules: Iterable[tuple[str, str]], files: list[str]) -> None:
         """Store the rules; of two rules with one text the last holds."""
         verdicts = {text: verdict for verdict, text in rules}
         ordered = sorted((xxhash.xxh64_intdigest(text), text.encode()) for text in verdicts)
@@ -59,9 +59,8 @@ class DigestArray:
             "blocks": np.array([verdicts[text.decode()] == "block" for _, text in ordered], bool),
             "path_lengths": np.array(lengths, np.int64),
         }
-        os.makedirs(folder)
-        for name, values in columns.items():
-            np.save(os.path.join(folder, f"{name}.npy"), values)
+        for name, file in zip(DigestArray.FILES, files):
+            np.save(file, columns[name])
 
     def text(self, place: int) -> str:
         return self.texts[self.starts[place] : self.starts[place + 1]].tobytes().decode()
@@ -90,13 +89,14 @@ def url_verdicts(pages: DataFrame, rules: Iterable[tuple[str, str]] = DEFAULT_RU
     The longest rule that fits decides; an address without one gets ``otherwise``.
     A host with a port fits no rule that doesn't name the port.
     """
-    name = f"url-rules-{uuid.uuid4().hex}"
-    folder = os.path.join(SparkFiles.getRootDirectory(), "sources", name)
-    DigestArray.write(rules, folder)
-    pages.sparkSession.sparkContext.addFile(folder, recursive=True)
+    names = [f"url-rules-{uuid.uuid4().hex}-{name}.npy" for name in DigestArray.FILES]
+    files = [os.path.join(SparkFiles.getRootDirectory(), name) for name in names]
+    DigestArray.write(rules, files)
+    for file in files:
+        pages.sparkSession.sparkContext.addFile(file)
 
     def judge(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        stored = DigestArray(SparkFiles.get(name))
+        stored = DigestArray([SparkFiles.get(name) for name in names])
         lengths = stored.path_lengths.tolist()
         for frame in frames:
             tried = [_candidates(host, path, lengths) for host, path in zip(frame["host"], frame["path"])]
