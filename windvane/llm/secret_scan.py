@@ -94,14 +94,14 @@ class CharacterNetwork:
         return windows, tops, filters, rows, pooled, pooled @ self.output + self.bias[0]
 
     def train(self, codes: np.ndarray, secret: np.ndarray, rounds: int = 12, batch: int = 128, rate: float = 0.01) -> None:
-        """Adam on the logistic loss, in a fixed order; a fifth of the windows is read without what stands before."""
+        """Adam on the logistic loss, in a fixed order; half of the windows are read without what stands before."""
         random = np.random.default_rng(11)
         values = [self.embedding, self.filters, self.output, self.bias]
         means, squares, step = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
         for _ in range(rounds):
             for chosen in np.array_split(random.permutation(len(codes)), -(-len(codes) // batch)):
                 read = codes[chosen].copy()
-                read[random.random(len(read)) < 0.2, :BEFORE] = 0
+                read[random.random(len(read)) < 0.5, :BEFORE] = 0
                 windows, tops, filters, rows, pooled, logit = self._forward(read)
                 error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - secret[chosen]) / len(chosen)
                 at_top = error[:, None] * self.output * (pooled > 0)
@@ -139,7 +139,8 @@ class CharacterNetwork:
 def train_network(findings: pd.DataFrame, recall: float = RECALL) -> CharacterNetwork:
     """Learn from labelled findings: ``codes`` (their windows as bytes) and ``secret`` (0 or 1).
 
-    With fewer than ten findings of either label the network accepts nothing.
+    Held-back findings count with and without what stands before them, since a secret may
+    have no name.  With fewer than ten findings of either label the network accepts nothing.
     """
     network = CharacterNetwork()
     secret = findings["secret"].to_numpy(float)
@@ -150,7 +151,9 @@ def train_network(findings: pd.DataFrame, recall: float = RECALL) -> CharacterNe
     for label in (0, 1):
         held[np.flatnonzero(secret == label)[::2]] = True
     network.train(codes[~held], secret[~held])
-    network.calibrate(codes[held], secret[held], recall)
+    alone = codes[held].copy()
+    alone[:, :BEFORE] = 0
+    network.calibrate(np.concatenate([codes[held], alone]), np.tile(secret[held], 2), recall)
     return network
 
 
