@@ -15,56 +15,61 @@ from pyspark.sql import functions as F
 
 from windvane.operators.gates import core_ready
 from windvane.plans.common import CORE_CITIES, CORE_IDS, resolve_day
-from windvane.plans.marts import empty_marts, write_marts
+from windvane.plans.marts import no_marts, write_marts
 from windvane.plans.reports import _within_days
 from windvane.operators.responses import observations
-from windvane.schema import OBSERVATION_COLUMNS
-from windvane.session import ensure_checkpoint_dir, run_namespace
+from windvane.schema import OBSERVATION_COLUMNS, OBSERVATION_DDL
+from windvane.session import ensure_checkpoint_dir, open_namespace
 from windvane.sources import warehouse as W
 from windvane.sources.tables import read_responses
 
 
-def stage_day(spark: SparkSession, responses: DataFrame, day: dt.date, table: str, log: str) -> bool:
-    """Stage one day if every core city reported on it; returns whether it was staged."""
+def ready_observations(spark: SparkSession, responses: DataFrame, day: dt.date) -> DataFrame | None:
+    """The day's observations, or None while a core city has not reported on it."""
     ensure_checkpoint_dir(spark)
     obs = observations(_within_days(responses, [day])).checkpoint(eager=True)
-    if core_ready(obs, CORE_IDS).count() == 0:
-        return False
+    return obs if core_ready(obs, CORE_IDS).count() else None
+
+
+def stage_day(spark: SparkSession, obs: DataFrame, day: dt.date, namespace: str) -> DataFrame:
+    """Replace the day in the namespace's staging table, log the load and return the staged rows."""
+    table = f"{namespace}.observations"
     W.ensure_table(spark, table)
-    W.load_staging(obs, table)
-    W.log_loads(spark, log, [day], rows_loaded={day: obs.count()})
-    return True
+    W.load_staging(obs, table, days=[day])
+    W.log_loads(spark, f"{namespace}.load_log", [day], rows_loaded={day: obs.count()})
+    return spark.table(table).where(F.col("obs_day") == F.lit(day))
 
 
-def daily_staging_load(spark: SparkSession, tables_dir: str, day: str | dt.date | None = None) -> DataFrame:
+def daily_staging_load(spark: SparkSession, tables_dir: str, day: str | dt.date | None = None,
+                       staging: str | None = None) -> DataFrame:
     """Stage one day (default: the day before the latest run) if the core cities reported.
 
-    Returns the staged rows of the day, or no rows when the day is not ready.
+    ``staging`` names the catalog database that keeps the history; without it
+    the run gets a fresh one.  Returns the staged rows of the day, or no rows
+    when the day is not ready; then nothing is created either.
     """
     responses = read_responses(spark, tables_dir)
     d = resolve_day(responses, day)
-    ns = run_namespace(spark, "stg")
-    table, log = f"{ns}.observations", f"{ns}.load_log"
-    W.ensure_table(spark, table)
-    stage_day(spark, responses, d, table, log)
-    return spark.table(table).where(F.col("obs_day") == F.lit(d)).select(*OBSERVATION_COLUMNS)
-
-
-def run_day(spark: SparkSession, responses: DataFrame, day: dt.date, staging_ns: str, mart_ns: str) -> DataFrame:
-    """Check readiness, stage the day, log it and rebuild the marts from staging."""
-    table, log = f"{staging_ns}.observations", f"{staging_ns}.load_log"
-    if not stage_day(spark, responses, day, table, log):
-        return empty_marts(spark, mart_ns)
-    staged = spark.table(table).where(F.col("obs_day") == F.lit(day))
-    return write_marts(spark, staged, mart_ns, CORE_CITIES)
+    obs = ready_observations(spark, responses, d)
+    if obs is None:
+        return spark.createDataFrame([], OBSERVATION_DDL).select(*OBSERVATION_COLUMNS)
+    return stage_day(spark, obs, d, open_namespace(spark, staging, "stg")).select(*OBSERVATION_COLUMNS)
 
 
-def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None = None) -> DataFrame:
+def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None = None,
+              staging: str | None = None, marts: str | None = None) -> DataFrame:
     """The daily entry point for one day (default: the day before the latest run).
 
-    Returns the three marts stacked with a ``mart`` column, read back from
-    their tables; no rows and nothing written when the day is not ready.
+    ``staging`` and ``marts`` name lasting catalog databases, so that history
+    builds up and dashboards find the marts; without them the run gets fresh
+    ones.  Returns the three marts stacked with a ``mart`` column, read back
+    from their tables.  When the day is not ready there are no rows, and nothing
+    is created or changed.
     """
     responses = read_responses(spark, tables_dir)
     d = resolve_day(responses, day)
-    return run_day(spark, responses, d, run_namespace(spark, "stg"), run_namespace(spark, "dm"))
+    obs = ready_observations(spark, responses, d)
+    if obs is None:
+        return no_marts(spark)
+    staged = stage_day(spark, obs, d, open_namespace(spark, staging, "stg"))
+    return write_marts(spark, staged, open_namespace(spark, marts, "dm"), CORE_CITIES)

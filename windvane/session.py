@@ -43,6 +43,14 @@ def run_namespace(spark: SparkSession, label: str) -> str:
     return name
 
 
+def open_namespace(spark: SparkSession, name: str | None, label: str) -> str:
+    """The named catalog database, created if missing; without a name a fresh one for this run."""
+    if name is None:
+        return run_namespace(spark, label)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+    return name
+
+
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, key: str, value: str):
     """Set a runtime SQL setting for the duration of a block, then restore it."""

@@ -4,8 +4,8 @@ Each micro-batch adds the core cities' new valid observations (ids not seen
 before) to a small core-observation table, then rebuilds only the days those
 observations belong to: a stamp's mart rows depend only on that stamp's
 observations, so a late response rewrites its own day's partition and
-nothing else.  Replaying a batch finds its ids already stored and changes
-nothing.
+nothing else.  A replayed batch finds its ids already stored, but its days are
+rebuilt all the same, since the mart may not have been written the first time.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from windvane.operators.align import align
 from windvane.plans.common import CORE_CITIES
 from windvane.plans.ingest import label_all, observations_of
 from windvane.session import session_conf
-from windvane.streaming.common import path_exists, read_landing, run_until_drained
+from windvane.streaming.common import distinct_days, not_stored, path_exists, read_landing, run_until_drained
 
 CORE_OBS_DDL = "resp_id bigint, loc_id bigint, obs_ts timestamp_ntz, temp double, obs_day date"
 
@@ -28,17 +28,14 @@ def mart_batch(batch: DataFrame, core_root: str, mart_root: str,
                cities: Sequence[tuple[int, str]] = CORE_CITIES) -> None:
     spark = batch.sparkSession
     ids = [loc for loc, _ in cities]
-    new = observations_of(label_all(batch.where(F.col("loc_id").isin(ids)))).select(
+    found = observations_of(label_all(batch.where(F.col("loc_id").isin(ids)))).select(
         "resp_id", "loc_id", "obs_ts", "temp", "obs_day"
-    )
-    if path_exists(spark, core_root):
-        stored = spark.read.schema(CORE_OBS_DDL).parquet(core_root).select("resp_id", "obs_day")
-        new = new.join(stored, ["resp_id", "obs_day"], "left_anti")
-    new = new.persist()
+    ).persist()
     try:
-        days = [r["obs_day"] for r in new.select("obs_day").distinct().collect()]
+        days = distinct_days(found, "obs_day")
         if not days:
             return
+        new = not_stored(spark, found, core_root, CORE_OBS_DDL, "obs_day")
         new.write.mode("append").partitionBy("obs_day").parquet(core_root)
         core = spark.read.schema(CORE_OBS_DDL).parquet(core_root).where(F.col("obs_day").isin(days))
         rows = align(core, "temp", [(loc, f"temp_{name}") for loc, name in cities])
@@ -46,7 +43,7 @@ def mart_batch(batch: DataFrame, core_root: str, mart_root: str,
         with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             rows.write.mode("overwrite").partitionBy("day").parquet(mart_root)
     finally:
-        new.unpersist()
+        found.unpersist()
 
 
 def mart_stream(spark: SparkSession, landing_dir: str, core_root: str, mart_root: str, checkpoint: str,
