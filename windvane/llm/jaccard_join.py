@@ -45,6 +45,8 @@ LEVELS = 8
 GROUP_PARTNERS, BLOCK_DOCUMENTS = 256, 2_048
 
 _ORDER_FACTORS = mixed(np.arange(1, ORDERS + 1, dtype=np.uint64)) | np.uint64(1)
+#: N-grams of one set that are put in order at a time, over all orders.
+_ORDERED_AT_ONCE = 2_000_000
 _LEVEL_SHIFT = np.uint64(64 - LEVELS.bit_length() + 1)
 
 
@@ -61,10 +63,11 @@ def branches(ngrams: np.ndarray) -> np.ndarray:
     if not len(ngrams):
         return ngrams
     depth = min(BRANCH_DEPTH, len(ngrams))
-    keys = np.empty(ORDERS, np.uint64)
-    for order, factor in enumerate(_ORDER_FACTORS):
-        first = np.sort(np.partition(ngrams * factor, depth - 1)[:depth])
-        keys[order] = shingle_hashes(first, depth)[0] + np.uint64(order)
+    parts = np.array_split(_ORDER_FACTORS[:, None], min(ORDERS, 1 + ORDERS * len(ngrams) // _ORDERED_AT_ONCE))
+    first = np.sort(np.concatenate([np.partition(ngrams * part, depth - 1, axis=1)[:, :depth] for part in parts]), axis=1)
+    keys = np.arange(ORDERS, dtype=np.uint64)
+    for place in range(depth):
+        keys = mixed(keys + first[:, place])
     if len(ngrams) <= SMALL_SET:
         least = -(-SIMILARITY * len(ngrams) // 100)
         keys = np.concatenate([keys, ngrams[: len(ngrams) - least + 1]])
