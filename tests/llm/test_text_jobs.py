@@ -135,6 +135,20 @@ def test_toxicity_ignores_which_group_is_named(spark):
     assert not len(toxicity.train_toxicity(docs, labels.limit(0)).words)
 
 
+def test_a_word_that_only_toxic_texts_have_tells_most(spark, monkeypatch):
+    """The insult is a placeholder; three harmless words are merely more frequent in toxic texts."""
+    monkeypatch.setattr(toxicity, "TELLING_WORDS", 2)
+    random.seed(6)
+    made = []
+    for i in range(900):
+        toxic = i % 3 == 0
+        often = [word for word in ("apple", "pear", "plum") if random.random() < (0.6 if toxic else 0.2)]
+        made.append((i, " ".join([*often, "vilest" if toxic else "nicest"]), int(toxic)))
+    docs = spark.createDataFrame([row[:2] for row in made], "doc_id long, text string")
+    model = toxicity.train_toxicity(docs, spark.createDataFrame([(row[0], row[2]) for row in made], "doc_id long, toxic int"))
+    assert set(model.words) == set(toxicity._hashes(["vilest", "nicest"]))
+
+
 def test_personal_data_is_found_and_replaced(spark):
     """All numbers and addresses are made up."""
     text = "𝄞 write a.b@mail.example.org, 10.0.0.256 or 10.0.0.25, +1 (555) 010-9999, 4111 1111 1111 1111 now"

@@ -36,10 +36,10 @@ IDENTITY_TERMS = [
 ]
 #: Labelled documents that train the classifier at most, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
-#: Words that the classifier looks at, and how surely (in standard errors) they must tell the classes apart.
+#: Words that the classifier looks at, and how surely (in standard errors of their odds) they must tell the classes apart.
 TELLING_WORDS, LEAST_Z = 512, 3.0
 #: Weights of the penalty on large coefficients and on score changes by swapped names.
-RIDGE, FAIRNESS = 1.0, 50.0
+RIDGE, FAIRNESS = 0.1, 50.0
 
 
 def _hashes(words: Iterable[str]) -> np.ndarray:
@@ -147,8 +147,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     toxic_odds = (F.col("toxic") + 0.5) / (totals[1] - F.col("toxic") + 0.5)
     clean_odds = (F.col("clean") + 0.5) / (totals[0] - F.col("clean") + 0.5)
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
-    telling = _word_counts(labelled).withColumn("z", F.log(toxic_odds / clean_odds) / error).where(F.abs("z") >= LEAST_Z)
-    words = [row["word"] for row in telling.orderBy(F.desc(F.abs("z")), "word").limit(TELLING_WORDS).collect()]
+    telling = _word_counts(labelled).where(F.abs(F.log(toxic_odds / clean_odds) / error) >= LEAST_Z)
+    # The error of the odds is large for words that one class never has, so it doesn't rank them.
+    share = (F.col("toxic") + F.col("clean")) / (totals[1] + totals[0])
+    spread = F.sqrt(F.greatest(share * (1 - share), F.lit(1e-9)))
+    gap = F.abs(F.col("toxic") / totals[1] - F.col("clean") / totals[0]) / spread
+    words = [row["word"] for row in telling.orderBy(gap.desc(), "word").limit(TELLING_WORDS).collect()]
     model = ToxicityModel(np.array(words, np.int64).view(np.uint64), np.zeros(len(words)), 0.0)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
