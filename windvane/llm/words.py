@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,10 +15,15 @@ BLANKS = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-@functools.lru_cache(maxsize=2)
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_MULTIPLIER, -1, 2**64)
-    return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in (_MULTIPLIER, inverse))
+def _powers(base: int, count: int) -> np.ndarray:
+    """The powers of ``base`` from 0 on."""
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(count - 1, base, np.uint64)]))
+
+
+_INVERSE = pow(_MULTIPLIER, -1, 2**64)
+#: The power for a place of a text is that of its block times that within the block; no table grows with the texts.
+_BLOCK = 4096
+_WITHIN, _INVERSE_WITHIN = _powers(_MULTIPLIER, _BLOCK), _powers(_INVERSE, _BLOCK)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -49,9 +52,12 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = BLANKS) -> tuple[np.nd
     before, after = np.concatenate([[False], inside]), np.concatenate([inside, [False]])
     starts = np.flatnonzero(after & (~before | border))
     ends = np.flatnonzero(before & (~after | border))
-    powers, inverses = _powers(1 << max(22, size.bit_length()))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((folded + np.uint64(1)) * powers[:size])])
-    hashes = mixed((sums[ends] - sums[starts]) * inverses[starts])
+    blocks = size // _BLOCK + 1
+    powers = np.multiply.outer(_powers(pow(_MULTIPLIER, _BLOCK, 2**64), blocks), _WITHIN).ravel()[:size]
+    inverses = _powers(pow(_INVERSE, _BLOCK, 2**64), blocks)[starts // _BLOCK] * _INVERSE_WITHIN[starts % _BLOCK]
+    powers *= folded + np.uint64(1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(powers)])
+    hashes = mixed((sums[ends] - sums[starts]) * inverses)
     return hashes, np.diff(np.searchsorted(starts, edges))
 
 
