@@ -2,6 +2,7 @@
 
 import random
 import re
+import unicodedata
 
 import numpy as np
 import pytest
@@ -121,6 +122,15 @@ def test_leaks_survive_replaced_words(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 70), (5, 70)}
 
 
+def test_leaks_are_found_whatever_their_case_and_punctuation(spark):
+    item = "la situación del café añejo señala, según él, más acción: «qué día» — ¿cuál será? — y así siguió el útil árbol"
+    typeset = item.replace(" ", "\u00a0").replace("—", "-").replace("«", "“").replace("»", "”")
+    docs = spark.createDataFrame([(1, item.upper()), (2, typeset), (3, unicodedata.normalize("NFD", item))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(70, item)], "item_id long, text string")
+    rows = decontamination.benchmark_leaks(docs, benchmark).collect()
+    assert {(r["doc_id"], r["n_words"], r["n_agreeing"]) for r in rows} == {(i, 20, 20) for i in (1, 2, 3)}
+
+
 def test_toxicity_ignores_which_group_is_named(spark):
     """Insults and group names are placeholders; toxic texts name one group more often."""
     random.seed(3)

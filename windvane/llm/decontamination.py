@@ -8,14 +8,16 @@ holds the passage if enough words in a row agree there.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windvane.llm.batches import identified, text_slices
+from windvane.llm.batches import identified, text_slices, texts_of
 from windvane.llm.words import NOT_ALPHANUMERIC, mixed, word_hashes
 
 #: Places of a run of words that each mask looks at.
@@ -26,9 +28,21 @@ PASSAGE_WORDS, AGREEING = 20, 0.8
 #: Benchmark words that are searched in one pass over the documents; they go to every task.
 BLOCK_WORDS = 2_000_000
 
+#: What separates words beyond ASCII: everything but letters, their marks, and digits.
+OTHER_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+
 LEAK_SCHEMA = "doc_id long, item_id long, first_word long, n_words long, n_agreeing long"
 
 
+def passage_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word of all texts, and each text's number of words.
+
+    Case doesn't count in any alphabet, nor does whether an accent is a character of its own.
+    """
+    folded = pa.array([unicodedata.normalize("NFC", text).casefold() for text in texts_of(batch)], pa.large_string())
+    return word_hashes(pc.replace_substring_regex(folded, OTHER_SEPARATORS, " "), NOT_ALPHANUMERIC)
+
+
 def _seeds(words: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask the hashes of all runs inside one text, and where each run starts."""
     runs = len(words) - SPAN + 1
@@ -89,7 +103,7 @@ class BenchmarkBlock:
 def _blocks(benchmark: DataFrame) -> Iterator[BenchmarkBlock]:
     ids, words, size = [], [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").toLocalIterator():
-        found, _ = word_hashes(pa.array([row["text"]], pa.string()), NOT_ALPHANUMERIC)
+        found, _ = passage_words(pa.RecordBatch.from_pydict({"text": [row["text"]]}))
         if len(found) < SPAN:
             continue
         ids, words, size = [*ids, row["item_id"]], [*words, found], size + len(found)
@@ -105,7 +119,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row for each such document and item, with the passage's first word in the
     document (from 0), its length, and how many of its words agree.  Words are runs of
-    letters and digits, A-Z in lower case.  Null texts hold nothing; items with fewer than
+    letters and digits of any alphabet, and case doesn't count.  Null texts hold nothing; items with fewer than
     ten words are too short to tell a leak from chance and aren't searched.  A benchmark of
     more than BLOCK_WORDS words is searched in blocks, each in a pass of its own.
     """
@@ -115,7 +129,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
                 doc_ids = batch.column("doc_id").to_numpy()
-                found = block.leaks(*word_hashes(batch.column("text"), NOT_ALPHANUMERIC))
+                found = block.leaks(*passage_words(batch))
                 rows = [(int(doc_ids[text]), int(block.item_ids[item]), *rest) for text, item, *rest in found]
                 columns = [pa.array([row[i] for row in rows], pa.int64()) for i in range(5)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "first_word", "n_words", "n_agreeing"])
