@@ -172,6 +172,22 @@ def test_personal_data_is_found_and_replaced(spark):
     assert [r["text"] for r in rows[1:]] == [None, "nothing 12"]
 
 
+def test_numbers_of_many_or_short_groups_are_replaced_whole(spark):
+    """All numbers are made up."""
+    texts = [
+        "call 1-800-555-0199 now", "call 00 33 12 34 56 78 90 now", "call 555-010-4567 555-010-6543 555-010-1234 now",
+        "call 01 23 45 67 89 06 12 34 56 78 now", "call (555) 010-4567 10.0.0.25 now", "version 1.2.3 of 4 5 6",
+    ]
+    seen = [*texts, *(f"phone: 0{i} 555 010 {i}{i}" for i in range(10, 60)), *(f"order #{i}11111 11111" for i in range(10, 60))]
+    docs, known = (spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string") for rows in (texts, seen))
+    found = personal_data.personal_spans(docs, personal_data.train_span_classifier(known))
+    rows = found.select("doc_id", personal_data.redacted(F.col("text"), F.col("spans")).alias("text")).orderBy("doc_id").collect()
+    number = "<NUMBER>"
+    assert [r["text"] for r in rows] == [
+        f"call {number} now", f"call {number} now", f"call {number} {number} {number} now", f"call {number} {number} now", f"call {number} <IP> now", texts[-1],
+    ]
+
+
 def test_secrets_without_a_known_name_are_learnt(spark):
     """The tokens are random and belong to no service."""
     random.seed(5)

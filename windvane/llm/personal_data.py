@@ -26,8 +26,11 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Groups of digits; those with fewer than NUMBER_DIGITS digits are no candidates.
-NUMBERS = r"(?<![A-Za-z0-9.+-])\(?[0-9]{2,}+(?:[)\x20./-]{1,2}[0-9]{2,}+){0,5}+(?![A-Za-z0-9])"
+#: Phone numbers whose end is plain from their form.
+WHOLE_NUMBER = r"(?:(?:[0-9]{1,2}[\x20.-])?(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}|0[1-9](?:[\x20.-][0-9]{2}){4})(?![A-Za-z0-9])"
+#: Groups of digits, as many as follow each other, but for a whole number before another one or an IP address.
+#: Those with fewer than NUMBER_DIGITS digits in all are no candidates.
+NUMBERS = rf"(?<![A-Za-z0-9.+-])(?:{WHOLE_NUMBER}(?=[\x20/]{{1,2}}(?:{WHOLE_NUMBER}|[0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}}(?![0-9])))|" + r"\(?[0-9]++(?![A-Za-z0-9])(?:[)\x20./-]{1,2}[0-9]++(?![A-Za-z0-9]))*+)"
 NUMBER_DIGITS = 9
 #: A text without this has no match of the pattern.
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
@@ -114,11 +117,12 @@ def _votes(span: Column, text: Column) -> list[Column]:
     near = F.substring(text, F.greatest(span["start"] + 1 - CONTEXT, F.lit(1)), F.least(span["start"], F.lit(CONTEXT)))
     after = F.substring(text, span["end"] + 1, F.lit(1))
     date = value.rlike(r"^(?:[0-9]{4}[-/.][0-9]{2}[-/.][0-9]{2}|[0-9]{2}[-/.][0-9]{2}[-/.][0-9]{4})")
-    long_number = F.length(digits).between(13, 19)
+    dialled = value.rlike(r"^00[\x20./-]?[1-9][0-9]*[\x20./-]") & (F.length(digits) <= 17)  # from abroad
+    long_number = F.length(digits).between(13, 19) & ~dialled
     form = _choice(
         [
             (date | (F.length(digits) > 19) | digits.rlike(r"([0-9])\1{5}") | (long_number & ~passes_luhn(digits)), "against"),
-            (long_number | value.rlike(r"^\([0-9]{3}\)|^0[0-9]|^[0-9]{3}[ -][0-9]{3}[ -][0-9]{4}$"), "for"),
+            (long_number | value.rlike(r"^\([0-9]{3}\)|^0[0-9]|^(?:1[ -])?[0-9]{3}[ -][0-9]{3}[ -][0-9]{4}$"), "for"),
         ],
         "neither",
     )
@@ -133,7 +137,7 @@ def _features(span: Column) -> list[Column]:
     groups = F.length(F.regexp_replace(F.regexp_replace(value, "[0-9]+", "0"), "[^0]", ""))
     separator = _choice([(value.contains("("), "("), (value.contains("/"), "/"), (value.contains("."), "."), (value.contains("-"), "-")], " ")
     digits = F.substring(_digits(value), 1, 20)
-    return [F.length(digits).cast("string"), passes_luhn(digits).cast("string"), groups.cast("string"), separator]
+    return [F.length(digits).cast("string"), passes_luhn(digits).cast("string"), F.least(groups, F.lit(20)).cast("string"), separator]
 
 
 def number_groups(text: Column) -> Column:
@@ -141,7 +145,7 @@ def number_groups(text: Column) -> Column:
     long = F.filter(matches(text, NUMBERS), lambda span: F.length(_digits(span["value"])) >= NUMBER_DIGITS)
     described = F.transform(long, lambda span: F.struct(F.lit("number").alias("kind"), span["value"], span["start"], span["end"], F.array(*_votes(span, text)).alias("votes"), F.array(*_features(span)).alias("features")))
     nothing = "cast(array() as array<struct<kind: string, value: string, start: int, end: int, votes: array<string>, features: array<string>>>)"
-    return F.when(text.rlike("[0-9]{2}[) ./-]{1,2}[0-9]{2}|[0-9]{9}"), described).otherwise(F.expr(nothing))
+    return F.when(text.rlike("[0-9][) ./-]{1,2}[0-9]|[0-9]{9}"), described).otherwise(F.expr(nothing))
 
 
 #: How a labeler is thought to vote before the first count: by side, for, against and neither.
