@@ -195,9 +195,12 @@ def test_secrets_without_a_known_name_are_learnt(spark):
     rows = [(i, f"see api_key = {token()} and host{i}.files.example.com") for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     network = secret_scan.train_network(secret_scan.labelled_findings(docs).orderBy("pick").toPandas())
-    new = spark.createDataFrame([(1, f"paste {token()} here"), (2, "see host7.files.example.com"), (3, None)], "doc_id long, text string")
+    address = "//hooks.files.example.com/services/incoming/host1/host2/"
+    letters = re.sub("[0-9]", "x", token())
+    texts = [f"paste {token()} here", "see host7.files.example.com", None, address + token(), address, f"paste {letters} here"]
+    new = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
     found = {r["doc_id"]: [f["kind"] for f in r["findings"]] for r in secret_scan.secret_findings(new, network).collect()}
-    assert found == {1: ["network"], 2: [], 3: []}
+    assert found == {1: ["network"], 2: [], 3: [], 4: ["network"], 5: [], 6: ["network"]}
 
 
 def test_url_verdicts(spark):

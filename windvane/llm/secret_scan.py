@@ -1,9 +1,9 @@
 """Secrets in texts: fixed patterns, and a small character network for those without one.
 
 The patterns find assignments to names such as ``password``, access keys and long hex
-strings.  Other long strings with a digit are candidates too.  A convolutional network
-reads every finding and candidate with the characters before it and gives the chance that
-it is a secret.  It learns from labelled findings; half of them are held back to calibrate
+strings.  Other long strings are candidates too.  A convolutional network reads every
+finding and candidate with the characters around it and gives the chance that it is a
+secret; long ones are read in overlapping windows, and the highest chance counts.  It learns from labelled findings; half of them are held back to calibrate
 its chances and to set the threshold, the highest one that still finds the asked share of
 the held-back secrets.
 """
@@ -28,8 +28,14 @@ PATTERNS = {
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
-#: The network sees so many characters before a candidate and from its start on.
-BEFORE, WITHIN = 24, 40
+#: A window has so many characters before a place in a candidate, from there on, and after these.
+BEFORE, WITHIN, AFTER = 24, 40, 12
+#: From one window of a long candidate to the next.
+STEP = 20
+#: The characters of a window that aren't the candidate's own, if it fits into one window.
+AROUND = np.r_[:BEFORE, BEFORE + WITHIN : BEFORE + WITHIN + AFTER]
+#: Windows that the network reads at a time.
+BLOCK_WINDOWS = 1_024
 RECALL = 0.98
 #: Labelled findings that train the network at most.
 TRAINING_FINDINGS = 8_000
@@ -48,25 +54,28 @@ def pattern_findings(text: str) -> list[tuple[str, int, int]]:
 
 
 def other_candidates(text: str, found: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
-    """Long strings with a digit that overlap no finding."""
+    """Long strings that overlap no finding."""
     spans = []
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
-        if any(map(str.isdigit, match[0])) and not any(s < end and start < e for _, s, e in found):
+        if not any(s < end and start < e for _, s, e in found):
             spans.append((start, end))
     return spans
 
 
-def character_codes(text: str, kind: str, start: int, end: int) -> np.ndarray:
-    """The window of a finding: 0 beyond the text or the finding, ASCII as it is, 127 for the rest.
+def character_codes(text: str, kind: str, start: int, end: int) -> list[bytes]:
+    """The windows of a finding: 0 beyond the text or the finding, ASCII as it is, 127 for the rest.
 
     An assignment is shown from its value on, with its name before it.
     """
     if kind == "assign":
         start = PATTERNS[kind][0].match(text, start).start(2)
-    before, within = text[max(0, start - BEFORE) : start], text[start : min(end, start + WITHIN)]
-    window = before.rjust(BEFORE, "\0") + within.ljust(WITHIN, "\0")
-    return np.minimum(np.frombuffer(window.encode("utf-32-le"), "<u4"), 127).astype(np.uint8)
+    windows = []
+    for at in [*range(start, end - WITHIN, STEP), max(start, end - WITHIN)]:
+        stop = min(end, at + WITHIN)
+        window = text[max(0, at - BEFORE) : at].rjust(BEFORE, "\0") + text[at:stop].ljust(WITHIN, "\0") + text[stop : stop + AFTER].ljust(AFTER, "\0")
+        windows.append(window.encode() if window.isascii() else bytes(min(ord(character), 127) for character in window))
+    return windows
 
 
 class CharacterNetwork:
@@ -78,7 +87,7 @@ class CharacterNetwork:
         random = np.random.default_rng(seed)
         self.embedding = random.normal(0, 0.3, (128, self.DIMENSIONS))
         self.filters = random.normal(0, 0.2, (self.WIDTH * self.DIMENSIONS, self.FILTERS))
-        self.output = random.normal(0, 0.1, 2 * self.FILTERS)
+        self.output = random.normal(0, 0.1, 3 * self.FILTERS)
         self.bias, self.slope, self.shift, self.threshold = np.zeros(1), 1.0, 0.0, 2.0
 
     def _forward(self, codes: np.ndarray):
@@ -86,22 +95,22 @@ class CharacterNetwork:
         windows = np.lib.stride_tricks.sliding_window_view(embedded, self.WIDTH, axis=1)
         windows = windows.transpose(0, 1, 3, 2).reshape(len(codes), -1, self.WIDTH * self.DIMENSIONS)
         hidden = np.maximum(windows @ self.filters, 0)
-        cut = BEFORE - self.WIDTH + 1
-        tops = np.concatenate([hidden[:, :cut].argmax(axis=1), cut + hidden[:, cut:].argmax(axis=1)], axis=1)
-        filters = np.tile(np.arange(self.FILTERS), 2)
+        cuts = [0, BEFORE - self.WIDTH + 1, BEFORE + WITHIN - self.WIDTH + 1, hidden.shape[1]]
+        tops = np.concatenate([cut + hidden[:, cut:end].argmax(axis=1) for cut, end in zip(cuts, cuts[1:])], axis=1)
+        filters = np.tile(np.arange(self.FILTERS), 3)
         rows = np.arange(len(codes))[:, None]
         pooled = hidden[rows, tops, filters]
         return windows, tops, filters, rows, pooled, pooled @ self.output + self.bias[0]
 
     def train(self, codes: np.ndarray, secret: np.ndarray, rounds: int = 12, batch: int = 128, rate: float = 0.01) -> None:
-        """Adam on the logistic loss, in a fixed order; half of the windows are read without what stands before."""
+        """Adam on the logistic loss, in a fixed order; half of the windows are read without what stands around."""
         random = np.random.default_rng(11)
         values = [self.embedding, self.filters, self.output, self.bias]
         means, squares, step = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
         for _ in range(rounds):
             for chosen in np.array_split(random.permutation(len(codes)), -(-len(codes) // batch)):
                 read = codes[chosen].copy()
-                read[random.random(len(read)) < 0.5, :BEFORE] = 0
+                read[np.ix_(random.random(len(read)) < 0.5, AROUND)] = 0
                 windows, tops, filters, rows, pooled, logit = self._forward(read)
                 error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - secret[chosen]) / len(chosen)
                 at_top = error[:, None] * self.output * (pooled > 0)
@@ -131,15 +140,14 @@ class CharacterNetwork:
         self.threshold = float(np.quantile(self.chances(codes[secret == 1]), 1 - recall, method="lower"))
 
     def chances(self, codes: np.ndarray) -> np.ndarray:
-        if not len(codes):
-            return np.zeros(0)
-        return 1 / (1 + np.exp(-np.clip(self.slope * self._forward(codes)[-1] + self.shift, -30, 30)))
+        logits = [self._forward(codes[at : at + BLOCK_WINDOWS])[-1] for at in range(0, len(codes), BLOCK_WINDOWS)]
+        return 1 / (1 + np.exp(-np.clip(self.slope * np.concatenate([np.zeros(0), *logits]) + self.shift, -30, 30)))
 
 
 def train_network(findings: pd.DataFrame, recall: float = RECALL) -> CharacterNetwork:
     """Learn from labelled findings: ``codes`` (their windows as bytes) and ``secret`` (0 or 1).
 
-    Held-back findings count with and without what stands before them, since a secret may
+    Held-back findings count with and without what stands around them, since a secret may
     have no name.  With fewer than ten findings of either label the network accepts nothing.
     """
     network = CharacterNetwork()
@@ -152,7 +160,7 @@ def train_network(findings: pd.DataFrame, recall: float = RECALL) -> CharacterNe
         held[np.flatnonzero(secret == label)[::2]] = True
     network.train(codes[~held], secret[~held])
     alone = codes[held].copy()
-    alone[:, :BEFORE] = 0
+    alone[:, AROUND] = 0
     network.calibrate(np.concatenate([codes[held], alone]), np.tile(secret[held], 2), recall)
     return network
 
@@ -160,7 +168,7 @@ def train_network(findings: pd.DataFrame, recall: float = RECALL) -> CharacterNe
 def labelled_findings(docs: DataFrame) -> DataFrame:
     """Findings whose label is sure: assignments and access keys are secrets, candidates without a pattern aren't.
 
-    Gives ``codes``, ``secret`` and ``pick``, a hash of the window.
+    One row for each window: ``codes``, ``secret`` and ``pick``, a hash of the window.
     """
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,8 +176,8 @@ def labelled_findings(docs: DataFrame) -> DataFrame:
             rows = []
             for text in texts_of(batch):
                 found = pattern_findings(text)
-                rows += [(character_codes(text, *finding).tobytes(), 1) for finding in found if finding[0] != "hex"]
-                rows += [(character_codes(text, "network", *span).tobytes(), 0) for span in other_candidates(text, found)]
+                rows += [(codes, 1) for finding in found if finding[0] != "hex" for codes in character_codes(text, *finding)]
+                rows += [(codes, 0) for span in other_candidates(text, found) for codes in character_codes(text, "network", *span)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.int32())], ["codes", "secret"])
 
     return docs.select("text").mapInArrow(label, "codes binary, secret int").withColumn("pick", F.xxhash64("codes"))
@@ -185,14 +193,18 @@ def secret_findings(docs: DataFrame, network: CharacterNetwork) -> DataFrame:
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found, tried = [], []
+            found, tried, windows, firsts = [], [], [], []
             for number, text in enumerate(texts_of(batch)):
                 findings = pattern_findings(text)
                 others = [("network", *span) for span in other_candidates(text, findings)]
-                tried += [(number, *finding, character_codes(text, *finding)) for finding in findings + others]
+                for finding in findings + others:
+                    tried.append((number, *finding))
+                    firsts.append(len(windows))
+                    windows += character_codes(text, *finding)
                 found.append([])
-            chances = network.chances(np.array([codes for *_, codes in tried], np.uint8).reshape(-1, BEFORE + WITHIN))
-            for (number, kind, start, end, _), chance in zip(tried, chances.tolist()):
+            chances = network.chances(np.frombuffer(b"".join(windows), np.uint8).reshape(-1, BEFORE + WITHIN + AFTER))
+            chances = np.maximum.reduceat(chances, firsts) if firsts else chances
+            for (number, kind, start, end), chance in zip(tried, chances.tolist()):
                 if kind != "network" or chance >= network.threshold:
                     found[number].append({"kind": kind, "start": start, "end": end, "base": kind != "network", "chance": chance})
             rows = [sorted(findings, key=lambda finding: finding["start"]) for findings in found]
