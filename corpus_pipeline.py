@@ -12,8 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windvane.llm.batches import ROW_KEY, with_row_keys
 from windvane.llm.decontamination import benchmark_leaks
-from windvane.llm.jaccard_join import similar_documents
+from windvane.llm.jaccard_join import similar_rows
 from windvane.llm.packing import packed_documents
 from windvane.llm.personal_data import personal_spans, redacted, train_span_classifier
 from windvane.llm.tokenizer import tokenizer_path
@@ -28,9 +29,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares most of its word n-grams."""
-    kept = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each group that shares most of its word n-grams, that with the smallest doc_id."""
+    keyed = with_row_keys(docs)
+    members = similar_rows(keyed).join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY))[ROW_KEY]
+    kept = members.groupBy("component_id").agg(first.alias(ROW_KEY)).select(ROW_KEY)
+    return keyed.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

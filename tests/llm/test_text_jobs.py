@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from windvane.llm import decontamination, jaccard_join, packing, personal_data, secret_scan, token_attribution, token_files, toxicity, url_filter
 from windvane.llm.tokenizer import tokenizer_path
 from windvane.session import work_path
@@ -102,6 +103,13 @@ def test_components_equal_brute_force(docs, texts):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(sets[i]), smallest[i]) for i in sets}
 
 
+def test_one_row_of_each_group_of_copies_is_kept(spark):
+    one, other = sentences(8, 2)
+    docs = spark.createDataFrame([(5, one), (5, one), (7, one), (5, other), (9, None)], "doc_id long, text string").repartition(3)
+    rows = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["text"] or "") for r in rows) == sorted([(5, one), (5, other), (9, "")])
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert jaccard_join.similar_documents(none).count() == 0

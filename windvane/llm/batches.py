@@ -10,6 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windvane.session import work_path
+
+#: Column that tells rows apart where doc_id is null or repeated.
+ROW_KEY = "__row_key"
 #: Bytes of text that a task works on at a time; a longer text is a slice of its own.
 SLICE_BYTES = 2_000_000
 
@@ -31,6 +35,13 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Write ``docs`` with a ROW_KEY of its own for each row, so that every later read sees the same keys."""
+    path = work_path(docs.sparkSession, "keyed-rows")
+    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The texts as Python strings; null counts as empty."""
     return pc.fill_null(batch.column(column), "").to_pylist()

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windvane.llm.batches import binary_column, identified, text_slices
+from windvane.llm.batches import ROW_KEY, binary_column, identified, text_slices, with_row_keys
 from windvane.llm.components import components
 from windvane.llm.words import mixed, shingle_hashes, word_hashes
 from windvane.session import work_path
@@ -216,15 +216,15 @@ def _written(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """Each document's set size and component: (doc_id, n_shingles, component_id).
+def similar_rows(keyed: DataFrame) -> DataFrame:
+    """Each row's set size and component: (ROW_KEY, n_shingles, component_id).
 
-    ``docs`` has unique doc_ids and a text; other columns are ignored.  Two documents
-    are linked if their sets of five-word runs reach the similarity; a component is
-    named by its smallest doc_id.  Equal sets form one class, of which only the first
-    document is compared.  A text that is null or without words is linked with nothing.
+    ``keyed`` is a written table with a ROW_KEY and a text; other columns are ignored.  Two
+    rows are linked if their sets of five-word runs reach the similarity; a component is
+    named by its smallest key.  Equal sets form one class, of which only the first
+    row is compared.  A text that is null or without words is linked with nothing.
     """
-    docs = identified(docs)
+    docs = keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")
     described = _written(_described(docs), "ngram-branches")
     with_words = described.where("n_shingles > 0")
     classes = with_words.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first_id"))
@@ -247,7 +247,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     found = components(links)
     named = classes.join(found, classes["first_id"] == found["node"], "left").select("digest", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
-    return described.drop("keys").join(named, ["digest", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return described.drop("keys").join(named, ["digest", "n_shingles"], "left").select(F.col("doc_id").alias(ROW_KEY), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """Each document's set size and component: (doc_id, n_shingles, component_id).
+
+    ``docs`` has a doc_id and a text.  Every row is compared, also where ids are repeated.
+    Components are those of ``similar_rows``, named by their smallest doc_id.
+    """
+    keyed = with_row_keys(identified(docs))
+    found = _written(similar_rows(keyed).join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY), "row-components")
+    names = found.groupBy("component_id").agg(F.min("doc_id").alias("name"))
+    return found.join(names, "component_id").select("doc_id", "n_shingles", F.col("name").alias("component_id"))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
