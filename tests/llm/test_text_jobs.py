@@ -110,6 +110,32 @@ def test_one_row_of_each_group_of_copies_is_kept(spark):
     assert sorted((r["doc_id"], r["text"] or "") for r in rows) == sorted([(5, one), (5, other), (9, "")])
 
 
+def test_documents_without_an_id_are_kept(spark):
+    one, other, leaked = sentences(9, 3)
+    rows = [(None, one), (None, one), (None, other), (None, leaked), (4, other), (6, "one two")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    benchmark = spark.createDataFrame([(70, leaked)], "item_id long, text string")
+    ids = [None] * 4 + [4, 6]
+
+    def found(frame):
+        return sorted((r["doc_id"] for r in frame.select("doc_id").collect()), key=lambda i: (i is not None, i))
+
+    path = work_path(spark, "tokens")
+    token_files.write_token_files(docs, path, tokenizer_path(), end_id=2)
+    assert found(token_files.read_token_files(spark, path)) == ids
+    assert found(packing.packed_documents(docs, tokenizer_path())) == ids
+    assert found(token_attribution.section_tokens(docs, tokenizer_path())) == ids
+    assert found(secret_scan.secret_findings(docs, secret_scan.CharacterNetwork())) == ids
+    assert found(decontamination.benchmark_leaks(docs, benchmark)) == [None]
+    components = [(r["doc_id"], r["component_id"]) for r in jaccard_join.similar_documents(docs).collect()]
+    assert sorted(components, key=str) == sorted([(None, None)] * 3 + [(None, 4), (4, 4), (6, 6)], key=str)
+
+    tables = work_path(spark, "tables")
+    benchmark.write.parquet(f"{tables}/benchmark.parquet")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, corpus_pipeline.drop_near_copies(spark, docs, tables), tables)
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted([(0, one), (4, other), (6, "one two")])
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert jaccard_join.similar_documents(none).count() == 0

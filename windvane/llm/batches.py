@@ -30,15 +30,15 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
             yield batch.slice(start, end - start)
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """Only doc_id and text, without rows that have no doc_id."""
-    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Only doc_id, which may be null, and text."""
+    return docs.select(F.col("doc_id").cast("long"), "text")
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
     """Write ``docs`` with a ROW_KEY of its own for each row, so that every later read sees the same keys."""
     path = work_path(docs.sparkSession, "keyed-rows")
-    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
+    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windvane.llm.batches import identified, text_slices, texts_of
+from windvane.llm.batches import ids_and_texts, text_slices, texts_of
 from windvane.llm.words import NOT_ALPHANUMERIC, mixed, word_hashes
 
 #: Places of a run of words that each mask looks at.
@@ -123,16 +123,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ten words are too short to tell a leak from chance and aren't searched.  A benchmark of
     more than BLOCK_WORDS words is searched in blocks, each in a pass of its own.
     """
-    docs = identified(docs)
+    docs = ids_and_texts(docs)
 
     def searched(block: BenchmarkBlock) -> DataFrame:
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
-                doc_ids = batch.column("doc_id").to_numpy()
                 found = block.leaks(*passage_words(batch))
-                rows = [(int(doc_ids[text]), int(block.item_ids[item]), *rest) for text, item, *rest in found]
-                columns = [pa.array([row[i] for row in rows], pa.int64()) for i in range(5)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "first_word", "n_words", "n_agreeing"])
+                rows = [(text, int(block.item_ids[item]), *rest) for text, item, *rest in found]
+                texts, *columns = (pa.array([row[i] for row in rows], pa.int64()) for i in range(5))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(texts), *columns], ["doc_id", "item_id", "first_word", "n_words", "n_agreeing"])
 
         return docs.mapInArrow(search, LEAK_SCHEMA)
 

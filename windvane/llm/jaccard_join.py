@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windvane.llm.batches import ROW_KEY, binary_column, identified, text_slices, with_row_keys
+from windvane.llm.batches import ROW_KEY, binary_column, ids_and_texts, text_slices, with_row_keys
 from windvane.llm.components import components
 from windvane.llm.words import mixed, shingle_hashes, word_hashes
 from windvane.session import work_path
@@ -253,10 +253,11 @@ def similar_rows(keyed: DataFrame) -> DataFrame:
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Each document's set size and component: (doc_id, n_shingles, component_id).
 
-    ``docs`` has a doc_id and a text.  Every row is compared, also where ids are repeated.
-    Components are those of ``similar_rows``, named by their smallest doc_id.
+    ``docs`` has a doc_id and a text.  Every row is compared, also where ids are repeated or null.
+    Components are those of ``similar_rows``, named by their smallest doc_id, or null if no
+    member has one.
     """
-    keyed = with_row_keys(identified(docs))
+    keyed = with_row_keys(ids_and_texts(docs))
     found = _written(similar_rows(keyed).join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY), "row-components")
     names = found.groupBy("component_id").agg(F.min("doc_id").alias("name"))
     return found.join(names, "component_id").select("doc_id", "n_shingles", F.col("name").alias("component_id"))

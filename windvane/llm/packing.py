@@ -18,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windvane.llm.batches import binary_column, identified, text_slices, texts_of
+from windvane.llm.batches import ROW_KEY, binary_column, ids_and_texts, text_slices, texts_of, with_row_keys
 from windvane.llm.tokenizer import encoder_of, read_vocabulary, tokenizer_path
-from windvane.session import work_path
 
 #: Pieces of one length are ranked in this many groups, so that no task ranks a very common length alone.
 RANK_GROUPS = 4096
@@ -44,7 +43,7 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, end_id: int, max_length:
             columns = [batch.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(length), pa.array(counts[row]), binary_column(ids, np.cumsum(length))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
-    return identified(docs).mapInArrow(encode, PIECE_SCHEMA)
+    return ids_and_texts(docs).mapInArrow(encode, PIECE_SCHEMA)
 
 
 def place_lengths(histogram: dict[int, int], max_length: int) -> pd.DataFrame:
@@ -80,10 +79,11 @@ def place_lengths(histogram: dict[int, int], max_length: int) -> pd.DataFrame:
 def pack(pieces: DataFrame, max_length: int) -> DataFrame:
     """Give every piece its ``sequence_id`` and its ``offset`` there; other columns stay.
 
-    ``pieces`` must be cheap to read twice (a written table) and have doc_id, start and
-    length.  The histogram that reaches the driver has ``max_length`` entries at most.
+    ``pieces`` has doc_id, start and length, and is written with row keys first, which
+    rank the pieces of documents without an id.  The histogram that reaches the driver has ``max_length`` entries at most.
     """
-    grouped = pieces.withColumn("rank_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANK_GROUPS)))
+    keyed = with_row_keys(pieces)
+    grouped = keyed.withColumn("rank_group", F.pmod(F.xxhash64(F.coalesce("doc_id", ROW_KEY), "start"), F.lit(RANK_GROUPS)))
     sizes = grouped.groupBy("length", "rank_group").agg(F.count("*").alias("size"))
     histogram = {row["length"]: row["size"] for row in sizes.groupBy("length").agg(F.sum("size").alias("size")).collect()}
     places = place_lengths(histogram, max_length).sort_values(["length", "rank"])
@@ -100,7 +100,7 @@ def pack(pieces: DataFrame, max_length: int) -> DataFrame:
 
     before = Window.partitionBy("length").orderBy("rank_group").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("length", "rank_group", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("rank_base"))
-    within = Window.partitionBy("length", "rank_group").orderBy("doc_id", "start")
+    within = Window.partitionBy("length", "rank_group").orderBy("doc_id", "start", ROW_KEY)
     ranked = grouped.withColumn("rank_within", F.row_number().over(within) - 1).join(bases, ["length", "rank_group"])
     placed = ranked.withColumn("place", place("length", F.col("rank_base") + F.col("rank_within")))
     return placed.select(*pieces.columns, "place.sequence_id", "place.offset")
@@ -108,16 +108,12 @@ def pack(pieces: DataFrame, max_length: int) -> DataFrame:
 
 def packed_documents(docs: DataFrame, vocabulary_file: str, end_id: int = 1, max_length: int = 2048) -> DataFrame:
     """All pieces of ``docs`` with their ids and places.  An empty table gives no pieces."""
-    path = work_path(docs.sparkSession, "token-pieces")
-    token_pieces(docs, vocabulary_file, end_id, max_length).write.option("compression", "zstd").parquet(path)
-    return pack(docs.sparkSession.read.parquet(path), max_length)
+    return pack(token_pieces(docs, vocabulary_file, end_id, max_length), max_length)
 
 
 def packed_piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 ids and give each piece's place and checksum."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     pieces = token_pieces(docs, tokenizer_path(), end_id=1, max_length=2048)
-    path = work_path(spark, "piece-digests")
-    pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").write.parquet(path)
-    packed = pack(spark.read.parquet(path), max_length=2048)
+    packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_length=2048)
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

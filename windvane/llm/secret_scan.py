@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windvane.llm.batches import identified, text_slices, texts_of
+from windvane.llm.batches import ids_and_texts, text_slices, texts_of
 
 #: Pattern, the group whose length counts, and its least length; a shorter match is dropped.
 PATTERNS = {
@@ -211,7 +211,7 @@ def secret_findings(docs: DataFrame, network: CharacterNetwork) -> DataFrame:
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_()), ("chance", pa.float64())]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, kind)], ["doc_id", "findings"])
 
-    return identified(docs).mapInArrow(scan, f"doc_id long, findings {FINDING_TYPE}")
+    return ids_and_texts(docs).mapInArrow(scan, f"doc_id long, findings {FINDING_TYPE}")
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from windvane.llm.batches import identified, text_slices, texts_of
+from windvane.llm.batches import ids_and_texts, text_slices, texts_of
 from windvane.llm.tokenizer import encoder_of, read_vocabulary, tokenizer_path
 
 LINE_END = ord("\n")
@@ -57,7 +57,7 @@ def section_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "section", "start", "end", "n_tokens", "n_crossing"])
 
-    return identified(docs).mapInArrow(attribute, SECTION_SCHEMA)
+    return ids_and_texts(docs).mapInArrow(attribute, SECTION_SCHEMA)
 
 
 def document_section_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

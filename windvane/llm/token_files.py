@@ -17,10 +17,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windvane.llm.batches import binary_column, identified, joined_binary, text_slices, texts_of
+from windvane.llm.batches import binary_column, ids_and_texts, joined_binary, text_slices, texts_of
 from windvane.llm.tokenizer import encoder_of, read_vocabulary, tokenizer_path
 from windvane.session import work_path
 
@@ -70,7 +72,7 @@ def _encoded(docs: DataFrame, vocabulary: bytes, end_id: int) -> DataFrame:
             columns = [batch.column("doc_id"), pa.array(counts + 1), binary_column(ids, np.cumsum(counts + 1))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids"])
 
-    return identified(docs).mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
+    return ids_and_texts(docs).mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
 
 
 def _id_counts(encoded: DataFrame) -> DataFrame:
@@ -95,6 +97,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id:
     and coding.  The table of ranks goes to every task; it has one entry for each
     id of the vocabulary at most.  The documents are dealt to parts of about equal size by
     the quantiles of doc_id, so that the coding runs once, not again for a sample.
+    Those without an id are dealt to all parts in turn and stand first there.
     """
     spark = docs.sparkSession
     encoded_path = f"{path}/encoded"
@@ -109,10 +112,15 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id:
     borders = encoded.approxQuantile("doc_id", [part / parts for part in range(1, parts)], 0.2 / parts)
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = TaskContext.get().partitionId()
         for batch in text_slices(batches, "ids"):
             ids, counts = joined_binary(batch.column("ids"), "<u4")
             control, data, control_ends, data_ends = encode_ranks(rank_of[ids], counts)
-            part = np.searchsorted(borders, batch.column("doc_id").to_numpy()).astype(np.int32)
+            doc_ids = batch.column("doc_id")
+            part = np.searchsorted(borders, pc.fill_null(doc_ids, 0).to_numpy()).astype(np.int32)
+            unnamed = np.flatnonzero(doc_ids.is_null().to_numpy(zero_copy_only=False))
+            part[unnamed] = (turn + np.arange(len(unnamed))) % parts
+            turn += len(unnamed)
             columns = [batch.column("doc_id"), pa.array(part), batch.column("n_tokens"), binary_column(control, control_ends), binary_column(data, data_ends)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "n_tokens", "control", "data"])
 
