@@ -31,8 +31,15 @@ def to_obs_day(ts: Column) -> Column:
 
 
 def iso_stamp(ts: Column) -> Column:
-    """Render a run time the way the scheduler does: ``YYYY-MM-DDTHH:MM:SS+00:00``."""
-    return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+00:00"))
+    """Render a zone-less run time the way the scheduler does: ``YYYY-MM-DDTHH:MM:SS+00:00``.
+
+    A fraction of a second, if there is one, comes before the offset with six digits.  The
+    text comes from a cast: ``date_format`` would go through the session's time zone and
+    shift stamps in the hour that a clock change skips.
+    """
+    text = ts.cast("string")
+    fraction = F.when(F.length(text) > 19, F.rpad(F.substring(text, 20, 7), 7, "0")).otherwise("")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), fraction, F.lit("+00:00"))
 
 
 def day_label(day: Column) -> Column:
@@ -46,8 +53,8 @@ def previous_day(ts: Column) -> Column:
 
 
 def is_whole_hour(ts: Column) -> Column:
-    """True when minutes, seconds and fraction are all zero."""
-    return ts == F.date_trunc("hour", ts)
+    """True when minutes, seconds and fraction of a zone-less stamp are all zero, in any session time zone."""
+    return ts.cast("string").endswith(":00:00")
 
 
 def day_bounds(day: str | dt.date) -> tuple[Column, Column]:
