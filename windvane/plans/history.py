@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windvane.operators.history import HISTORY_MEASURES, filled_series, hourly_series, owned_archive_rows
+from windvane.operators.neighbours import nearest_locations, neighbour_differences
 from windvane.operators.responses import observations
-from windvane.session import open_namespace
+from windvane.session import ensure_checkpoint_dir, open_namespace
 from windvane.sources.tables import read_archive, read_locations, read_responses
 
 
@@ -32,3 +33,17 @@ def fill_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     measures = ["temp", "pressure", "humidity", "speed"]
     located = read_responses(spark, tables_dir).where(F.col("loc_id").isNotNull())
     return filled_series(hourly_series(observations(located), measures), measures)
+
+
+def neighbour_check(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """Compare each location's temperatures with those of its ``n`` nearest neighbours.
+
+    A large mean difference hints at a city whose name was matched to another place, or at drifting readings.
+    """
+    locations = read_locations(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    neighbours = nearest_locations(locations, n).checkpoint()
+    located = read_responses(spark, tables_dir).where(F.col("loc_id").isNotNull())
+    differences = neighbour_differences(hourly_series(observations(located), ["temp"]), neighbours)
+    far = neighbours.groupBy("loc_id").agg(F.max("km").alias("far_km"))
+    return differences.join(far, "loc_id").join(locations.select("loc_id", "city"), "loc_id").select("loc_id", "city", "far_km", "n_hours", "mean_diff")
