@@ -103,3 +103,18 @@ def test_cities_of_one_name_share_a_view(spark):
     spark.createDataFrame(registry, "loc_id long, city string").write.parquet(f"{folder}/locations.parquet")
     staging.split_by_city(spark, folder, DAY, [7000000, 7000100])
     assert spark.table("TwinTown_temp").count() == 2
+
+
+def test_nights_load_each_day_once_and_only_what_had_arrived(spark):
+    staging, marts = run_namespace(spark, "stg"), run_namespace(spark, "dm")
+    next_day, late = DAY + dt.timedelta(days=1), dt.timedelta(days=1, hours=3)
+    second = core_responses(spark, next_day, first_id=10)
+    # The second day misses a core city until the night after, and gets another response a night later still.
+    second = second.withColumn("received_at", F.when(F.col("resp_id") == 10, F.col("received_at") + F.lit(late)).otherwise(F.col("received_at")))
+    extra = core_responses(spark, next_day, first_id=20).where("resp_id = 20").withColumn("received_at", F.col("received_at") + F.lit(2 * late))
+    responses = core_responses(spark).union(second).union(extra)
+    nights = [dt.datetime.combine(DAY + dt.timedelta(days=i), dt.time()) for i in range(1, 6)]
+    assert [daily.nightly_run(spark, responses, night, staging, marts) for night in nights] == [[DAY], [], [next_day], [], []]
+    assert {r.resp_id for r in spark.table(f"{staging}.observations").collect()} == {1, 2, 3, 4, 10, 11, 12, 13}
+    assert [r.date.date() for r in spark.table(f"{marts}.temp").collect()] == [next_day]
+    assert daily.nightly_run(spark, responses, nights[0], staging, marts) == []
