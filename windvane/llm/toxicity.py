@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from windvane.llm.batches import text_slices
 from windvane.llm.words import NOT_ALPHANUMERIC, word_hashes
+from windvane.session import work_path
 
 #: Names of groups that are swapped for each other.
 IDENTITY_TERMS = [
@@ -140,7 +141,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     labels = labels.where("toxic is not null").where(~_held_out()).select("doc_id", F.col("toxic").cast("int"))
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(TRAINING_DOCUMENTS)
-    labelled = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
+    # The labels are few by TRAINING_DOCUMENTS, so they go to the texts, and the chosen texts are written once.
+    path = work_path(docs.sparkSession, "labelled-texts")
+    docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").write.parquet(path)
+    labelled = docs.sparkSession.read.parquet(path)
     totals = {row["toxic"]: row["count"] for row in chosen.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 30.0 if totals.get(1) else -30.0)
