@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windvane.llm.batches import ROW_KEY, binary_column, ids_and_texts, text_slices, texts_of, with_row_keys
-from windvane.llm.tokenizer import encoder_of, read_vocabulary, tokenizer_path
+from windvane.llm.tokenizer import encoder_of, read_vocabulary, release_encoder, tokenizer_path
 
 #: Pieces of one length are ranked in this many groups, so that no task ranks a very common length alone.
 RANK_GROUPS = 4096
@@ -80,10 +80,11 @@ def pack(pieces: DataFrame, max_length: int) -> DataFrame:
     """Give every piece its ``sequence_id`` and its ``offset`` there; other columns stay.
 
     ``pieces`` has doc_id, start and length, and is written with row keys first, which
-    rank the pieces of documents without an id.  The histogram that reaches the driver has ``max_length`` entries at most.
+    rank the pieces of documents without an id.  Places are found for the keys alone, so the ids
+    pass neither the ranking nor Python.  The histogram that reaches the driver has ``max_length`` entries at most.
     """
     keyed = with_row_keys(pieces)
-    grouped = keyed.withColumn("rank_group", F.pmod(F.xxhash64(F.coalesce("doc_id", ROW_KEY), "start"), F.lit(RANK_GROUPS)))
+    grouped = keyed.select(ROW_KEY, "doc_id", "start", "length").withColumn("rank_group", F.pmod(F.xxhash64(F.coalesce("doc_id", ROW_KEY), "start"), F.lit(RANK_GROUPS)))
     sizes = grouped.groupBy("length", "rank_group").agg(F.count("*").alias("size"))
     histogram = {row["length"]: row["size"] for row in sizes.groupBy("length").agg(F.sum("size").alias("size")).collect()}
     places = place_lengths(histogram, max_length).sort_values(["length", "rank"])
@@ -93,6 +94,7 @@ def pack(pieces: DataFrame, max_length: int) -> DataFrame:
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        release_encoder()
         row = np.searchsorted(keys, (length * longest + rank).to_numpy(), side="right") - 1
         size, first_rank, sequence, each, offset = table[row].T
         nth = rank.to_numpy() - first_rank
@@ -102,7 +104,8 @@ def pack(pieces: DataFrame, max_length: int) -> DataFrame:
     bases = sizes.select("length", "rank_group", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("rank_base"))
     within = Window.partitionBy("length", "rank_group").orderBy("doc_id", "start", ROW_KEY)
     ranked = grouped.withColumn("rank_within", F.row_number().over(within) - 1).join(bases, ["length", "rank_group"])
-    placed = ranked.withColumn("place", place("length", F.col("rank_base") + F.col("rank_within")))
+    places_of_keys = ranked.select(ROW_KEY, place("length", F.col("rank_base") + F.col("rank_within")).alias("place"))
+    placed = keyed.join(places_of_keys, ROW_KEY)
     return placed.select(*pieces.columns, "place.sequence_id", "place.offset")
 
 

@@ -122,6 +122,11 @@ def encoder_of(vocabulary: bytes) -> ChunkEncoder:
     return _encoder(vocabulary)
 
 
+def release_encoder() -> None:
+    """Free the worker's encoder and the chunks it remembers, for work that encodes nothing."""
+    _encoder.cache_clear()
+
+
 def read_vocabulary(path: str) -> bytes:
     """The vocabulary file's content (1 to 2 MB), to be sent along with the tasks."""
     with open(path, "rb") as file:
