@@ -65,3 +65,11 @@ def test_optional_read_skips_missing_and_rejects_corrupt(spark, scratch):
         f.write(b"not a parquet file")  # deliberately corrupted for the test
     with pytest.raises(Exception):
         read_optional(spark, scratch, "2026-03-01", ["Brenik", "Kestrow"]).count()
+
+
+def test_many_files_are_opened_by_tasks_only(spark, scratch, monkeypatch):
+    for i in range(300):
+        _write(scratch, f"City {i}", "2026-03-01", [i] if i % 2 else [i + 0.5])
+    monkeypatch.setattr(pq, "ParquetFile", None)  # in this process; tasks have their own
+    df = read_files(spark, scratch, "City", "2026-03-01")
+    assert sorted(row.speed for row in df.collect()) == [i if i % 2 else i + 0.5 for i in range(300)]

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from windvane.operators.quality import daily_summary, late_arrivals
-from windvane.plans import daily, ingest, staging
+from windvane.plans import daily, ingest, reports, staging
 from windvane.schema import OBSERVATION_DDL, RESPONSES_DDL
 from windvane.session import run_namespace, session_conf, work_path
 from windvane.sources import warehouse as W
@@ -118,3 +118,10 @@ def test_nights_load_each_day_once_and_only_what_had_arrived(spark):
     assert {r.resp_id for r in spark.table(f"{staging}.observations").collect()} == {1, 2, 3, 4, 10, 11, 12, 13}
     assert [r.date.date() for r in spark.table(f"{marts}.temp").collect()] == [next_day]
     assert daily.nightly_run(spark, responses, nights[0], staging, marts) == []
+
+
+def test_an_empty_list_of_days_means_no_days(spark, mid_dir):
+    for job in (reports.missing_partitions, reports.ready_days, reports.loaded_days, reports.archive_missing_partitions, staging.load_staging_day):
+        assert job(spark, mid_dir, days=[]).count() == 0
+    at = "2026-03-05 10:00"
+    assert reports.refetch_missing_polls(spark, mid_dir, at, at).count() == 0

@@ -142,23 +142,6 @@ def measure(payload: Column, name: str) -> Column:
     raise KeyError(name)
 
 
-def cloud_cover(payload: Column) -> Column:
-    """``clouds.all`` as an integer percentage."""
-    return measure(payload, "clouds")
-
-
-def gust(payload: Column) -> Column:
-    """``wind.gust``; NULL when the wind object has no gust."""
-    return measure(payload, "gust")
-
-
-def precipitation(payload: Column, kind: str) -> Column:
-    """Millimetres of ``rain`` or ``snow`` in the last hour; NULL, not 0, when absent."""
-    if kind not in ("rain", "snow"):
-        raise ValueError(kind)
-    return measure(payload, kind)
-
-
 def _numeric_extras(obj: Column, declared: list[str]) -> Column:
     declared_keys = F.array(*[F.lit(k) for k in declared])
     kept = F.map_filter(

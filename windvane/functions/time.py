@@ -47,11 +47,6 @@ def day_label(day: Column) -> Column:
     return F.date_format(day, "yyyy-MM-dd")
 
 
-def previous_day(ts: Column) -> Column:
-    """The day before a logical run time: a daily run processes yesterday."""
-    return F.date_sub(F.to_date(ts), 1)
-
-
 def is_whole_hour(ts: Column) -> Column:
     """True when minutes, seconds and fraction of a zone-less stamp are all zero, in any session time zone."""
     return ts.cast("string").endswith(":00:00")

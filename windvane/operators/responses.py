@@ -112,18 +112,3 @@ def rejects(responses: DataFrame) -> DataFrame:
         reason.alias("reject_reason"),
     )
     return one_per_response(rows).where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
-
-
-def split_outcomes(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid observations and rejects of the same input.
-
-    The two outputs are separate plans; materialize the input first when it
-    is expensive to read twice.
-    """
-    return observations(responses), rejects(responses)
-
-
-def extra_measure_rows(responses: DataFrame) -> DataFrame:
-    """One row per valid response and undeclared numeric key of main or wind."""
-    obs = observations(responses)
-    return obs.select("resp_id", F.explode("extra").alias("key", "value"))

@@ -55,12 +55,6 @@ def dedupe_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_responses(read_responses(spark, tables_dir))
 
 
-def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from windvane.operators.responses import rejects
-
-    return rejects(read_responses(spark, tables_dir))
-
-
 def extra_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undeclared numeric keys of main and wind, one row per valid response and key."""
     obs = observations(read_responses(spark, tables_dir))
@@ -146,7 +140,7 @@ def refetch_missing_polls(
 
 
 def _listed_days(responses: DataFrame, days: Sequence[str | dt.date] | None) -> list[dt.date]:
-    return [as_date(d) for d in days] if days else run_day_span(responses)
+    return [as_date(d) for d in days] if days is not None else run_day_span(responses)
 
 
 def missing_partitions(spark: SparkSession, tables_dir: str, days: Sequence[str | dt.date] | None = None) -> DataFrame:
@@ -223,7 +217,7 @@ def archive_missing_partitions(
 ) -> DataFrame:
     """Expected location-days with no archive file (default: the archive's days)."""
     archive = read_archive(spark, tables_dir)
-    listed = [as_date(d) for d in days] if days else A.archive_days(archive)
+    listed = [as_date(d) for d in days] if days is not None else A.archive_days(archive)
     return A.archive_missing_partitions(archive, read_locations(spark, tables_dir), listed)
 
 

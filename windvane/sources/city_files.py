@@ -20,21 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windvane.schema import MEASURE_NAMES, MEASURES
-from windvane.sources.legacy_files import _decoded_path
+from windvane.sources.legacy_files import decoded_path, open_root
 
 CITY_FILE_DDL = "date string, " + ", ".join(f"{name} {kind}" for name, kind in MEASURES)
 _FILE_SCHEMA = pa.schema([("date", pa.string()), *[(name, pa.float64() if kind == "double" else pa.int64()) for name, kind in MEASURES]])
 
 
-def open_root(root: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a folder that Spark may name as ``s3a://``, ``file:`` or without a scheme."""
-    if root.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + root.removeprefix("file:").lstrip("/")
-    if "://" not in root:
-        return fs.LocalFileSystem(), root
-    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-
-
 class _CityFile:
     """A file that is written under a hidden name and moved to its own when it is complete."""
 
@@ -88,7 +79,7 @@ def write_city_files(rows: DataFrame, root: str) -> int:
 
 def read_city_files(spark: SparkSession, root: str) -> DataFrame:
     """All files under ``root`` with their object_key, recovered from the path."""
-    path = _decoded_path(F.col("_metadata.file_path"))
+    path = decoded_path(F.col("_metadata.file_path"))
     key = F.regexp_extract(path, r"([^/]+/[^/]+)$", 1)
     files = spark.read.schema(CITY_FILE_DDL).option("recursiveFileLookup", "true").parquet(root)
     return files.select(key.alias("object_key"), "date", *MEASURE_NAMES)

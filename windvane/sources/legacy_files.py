@@ -1,77 +1,70 @@
 """Reading the older per-city layout: ``{city}/{city}_{YYYY-MM-DD}_temp.parquet``.
 
-The files hold no city column and keep the run time as text.  The city and
-day are recovered from each file's path.  Files written by different
-collectors may disagree on types (an all-integer ``speed`` stored as INT64 in
-one file and DOUBLE in another), so each file is read with its own schema and
-cast to the declared one before the union.
+The files hold no city column and keep the run time as text.  The city is recovered
+from each file's path.  Files written by different collectors may disagree on types (an
+all-integer ``speed`` stored as INT64 in one file and DOUBLE in another), which one Spark
+scan can't read.  So the tasks open the files, each with its own schema, and cast every
+row group to the declared one; the driver opens none, however many there are.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-from urllib.parse import unquote
+import posixpath
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from windvane.functions.text import city_of_key
 from windvane.functions.time import as_date, to_obs_ts
-from windvane.schema import ARCHIVE_OBSERVATION_COLUMNS, MEASURES
+from windvane.schema import ARCHIVE_OBSERVATION_COLUMNS, MEASURE_NAMES, MEASURES
 
+_ROWS = 50_000
 
-def _decoded_path(col: F.Column) -> F.Column:
-    """Percent-decoding that leaves ``+`` alone (it is a literal plus in a path)."""
-    return F.url_decode(F.replace(col, F.lit("+"), F.lit("%2B")))
-
-
-def _typed(df: DataFrame, day: dt.date) -> DataFrame:
-    path = _decoded_path(F.col("_metadata.file_path"))
-    city = F.regexp_extract(path, r"([^/]+)/[^/]+$", 1)
-    cols = []
-    present = {f.name: f.dataType for f in df.schema.fields}
-    for name, typ in MEASURES:
-        if name in present:
-            cols.append(F.col(name).cast(typ).alias(name))
-        else:
-            cols.append(F.lit(None).cast(typ).alias(name))
-    return df.select(
-        city.alias("city"),
-        to_obs_ts(F.col("date").cast("string")).alias("obs_ts"),
-        *cols,
-        F.lit(day).alias("obs_day"),
-    ).select(*ARCHIVE_OBSERVATION_COLUMNS)
 
+def open_root(root: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder that Spark may name as ``s3a://``, ``file:`` or without a scheme."""
+    if root.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + root.removeprefix("file:").lstrip("/")
+    if "://" not in root:
+        return fs.LocalFileSystem(), root
+    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
 
-def _empty(spark: SparkSession) -> DataFrame:
-    fields = [T.StructField("city", T.StringType()), T.StructField("obs_ts", T.TimestampNTZType())]
-    fields += [T.StructField(n, T.DoubleType() if t == "double" else T.LongType()) for n, t in MEASURES]
-    fields += [T.StructField("obs_day", T.DateType())]
-    return spark.createDataFrame([], T.StructType(fields))
 
-
-def _read_grouped(spark: SparkSession, paths: list[str], day: dt.date) -> DataFrame:
-    """Read files, grouping them by their Parquet schema so drifting types never meet in one scan."""
-    by_schema: dict[str, list[str]] = {}
-    for p in paths:
-        schema = spark.read.parquet(p).schema
-        by_schema.setdefault(schema.json(), []).append(p)
-    out = None
-    for group in by_schema.values():
-        part = _typed(spark.read.parquet(*group), day)
-        out = part if out is None else out.unionByName(part)
-    return out if out is not None else _empty(spark)
+def decoded_path(col: F.Column) -> F.Column:
+    """Percent-decoding that leaves ``+`` alone (it is a literal plus in a path)."""
+    return F.url_decode(F.replace(col, F.lit("+"), F.lit("%2B")))
 
 
-def _glob_files(spark: SparkSession, pattern: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(hadoop_path)
-    if statuses is None:
-        return []
-    return sorted(s.getPath().toString() for s in statuses if s.isFile())
+def _read_keys(keys: DataFrame, root: str, day: dt.date, missing_ok: bool) -> DataFrame:
+    """The rows of the files named by ``keys`` (object_key) under ``root``."""
+    kinds = {name: pa.float64() if kind == "double" else pa.int64() for name, kind in MEASURES}
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = open_root(root)
+        for key in (key for batch in batches for key in batch.column("object_key").to_pylist()):
+            path = posixpath.join(folder, key)
+            # Only a file that isn't there counts as missing; a damaged one is an error.
+            if missing_ok and files.get_file_info(path).type == fs.FileType.NotFound:
+                continue
+            with files.open_input_file(path) as stream:
+                for rows in pq.ParquetFile(stream).iter_batches(_ROWS):
+                    measures = [
+                        rows.column(name).cast(kind, safe=False) if name in rows.schema.names else pa.nulls(len(rows), kind)
+                        for name, kind in kinds.items()
+                    ]
+                    columns = [pa.array([key] * len(rows)), rows.column("date").cast(pa.string()), *measures]
+                    yield pa.RecordBatch.from_arrays(columns, ["object_key", "date", *kinds])
+
+    ddl = "object_key string, date string, " + ", ".join(f"{name} {kind}" for name, kind in MEASURES)
+    return keys.mapInArrow(read, ddl).select(
+        city_of_key(F.col("object_key")).alias("city"), to_obs_ts(F.col("date")).alias("obs_ts"), *MEASURE_NAMES, F.lit(day).alias("obs_day")
+    ).select(*ARCHIVE_OBSERVATION_COLUMNS)
 
 
 def read_files(spark: SparkSession, root: str, city_prefix: str, day: str | dt.date) -> DataFrame:
@@ -80,12 +73,16 @@ def read_files(spark: SparkSession, root: str, city_prefix: str, day: str | dt.d
     No matching file is an error.  The city is the directory name decoded
     back to its exact text, spaces and accents included.
     """
-    d = as_date(day)
-    pattern = f"{root.rstrip('/')}/{_glob_escape(city_prefix)}*/{_glob_escape(city_prefix)}*_{d.isoformat()}_temp.parquet"
-    paths = _glob_files(spark, pattern)
-    if not paths:
-        raise FileNotFoundError(f"no file matches {pattern}")
-    return _read_grouped(spark, paths, d).where(F.col("city").startswith(city_prefix))
+    d, prefix = as_date(day), _glob_escape(city_prefix)
+    pattern = f"{root.rstrip('/')}/{prefix}*/{prefix}*_{d.isoformat()}_temp.parquet"
+    try:
+        # Lists the files with their sizes; their content isn't read.
+        found = spark.read.format("binaryFile").load(pattern).select(decoded_path(F.col("_metadata.file_path")).alias("path"))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"no file matches {pattern}") from error
+        raise
+    return _read_keys(found.select(F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("object_key")), root, d, missing_ok=False)
 
 
 def _glob_escape(text: str) -> str:
@@ -102,18 +99,5 @@ def read_optional(spark: SparkSession, root: str, day: str | dt.date, cities: Se
     cannot be read raises, so damage is never mistaken for a quiet day.
     """
     d = as_date(day)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    existing = []
-    for city in cities:
-        path = f"{root.rstrip('/')}/{city}/{city}_{d.isoformat()}_temp.parquet"
-        hp = jvm.org.apache.hadoop.fs.Path(path)
-        if hp.getFileSystem(conf).exists(hp):
-            existing.append(path)
-    if not existing:
-        return _empty(spark)
-    return _read_grouped(spark, existing, d)
-
-
-def decode_city(encoded: str) -> str:
-    return unquote(encoded)
+    keys = [(f"{city}/{city}_{d.isoformat()}_temp.parquet",) for city in dict.fromkeys(cities)]
+    return _read_keys(spark.createDataFrame(keys, "object_key string"), root, d, missing_ok=True)

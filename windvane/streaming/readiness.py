@@ -16,22 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windvane.functions import payload as P
+from windvane.operators.responses import PAYLOAD, with_payload
 from windvane.plans.common import CORE_IDS
 from windvane.streaming.common import read_landing, run_until_drained
 
 
 def readiness_aggregate(responses: DataFrame, core_ids: Sequence[int] = CORE_IDS) -> DataFrame:
     """Per run day: earliest valid arrival of each core city, and whether any location reported."""
-    payload = P.parse_payload(F.col("body"))
-    valid = responses.select(
+    parsed = with_payload(responses, ["run_ts", "loc_id", "received_at", "status"])
+    labelled = parsed.select(
         F.to_date("run_ts").alias("obs_day"), "loc_id", "received_at",
-        P.reject_reason(F.col("status"), payload).alias("reject_reason"),
-    ).where(F.col("reject_reason").isNull())
+        P.reject_reason(F.col("status"), F.col(PAYLOAD)).isNull().alias("valid"),
+    )
+    # Invalid responses are left out by the aggregates: a filter would be moved below the parse and repeat it.
     firsts = [
-        F.min(F.when(F.col("loc_id") == F.lit(int(c)), F.col("received_at"))).alias(f"first_{i}")
+        F.min(F.when(F.col("valid") & (F.col("loc_id") == F.lit(int(c))), F.col("received_at"))).alias(f"first_{i}")
         for i, c in enumerate(core_ids)
     ]
-    return valid.groupBy("obs_day").agg(*firsts)
+    return labelled.groupBy("obs_day").agg(F.max("valid").alias("any_valid"), *firsts)
 
 
 def verdicts(aggregate: DataFrame, n_core: int) -> DataFrame:
@@ -39,7 +41,7 @@ def verdicts(aggregate: DataFrame, n_core: int) -> DataFrame:
     ready = F.lit(True)
     for f in firsts:
         ready = ready & f.isNotNull()
-    return aggregate.select(
+    return aggregate.where("any_valid").select(
         "obs_day",
         ready.alias("ready"),
         F.when(ready, F.greatest(*firsts)).alias("ready_at"),
