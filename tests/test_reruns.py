@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from windvane.operators.quality import daily_summary, late_arrivals
+from windvane.operators.responses import observations
 from windvane.plans import daily, ingest, reports, staging
 from windvane.schema import OBSERVATION_DDL, RESPONSES_DDL
 from windvane.session import run_namespace, session_conf, work_path
@@ -125,3 +126,29 @@ def test_an_empty_list_of_days_means_no_days(spark, mid_dir):
         assert job(spark, mid_dir, days=[]).count() == 0
     at = "2026-03-05 10:00"
     assert reports.refetch_missing_polls(spark, mid_dir, at, at).count() == 0
+
+
+def test_repair_rewrites_only_faulty_loaded_days(spark):
+    table, days = f"{run_namespace(spark, 't')}.observations", [DAY + dt.timedelta(days=i) for i in range(4)]
+    W.ensure_table(spark, table)
+    obs = observations(core_responses(spark, days[0]))
+    for i, day in enumerate(days[1:], 1):
+        obs = obs.union(observations(core_responses(spark, day, first_id=10 * i)))
+    # In order; one row missing and one twice; loaded without rows; never loaded.
+    second = obs.where(F.col("obs_day") == F.lit(days[1])).where("resp_id <> 10")
+    for rows in (obs.where(F.col("obs_day") == F.lit(days[0])), second, second.where("resp_id = 11")):
+        W.load_staging(rows, table, mode="append")
+    loads = spark.createDataFrame([(days[0],), (days[1],), (days[1],), (days[2],)], "obs_day date")
+
+    def files(day):
+        return {row[0] for row in spark.table(table).where(F.col("obs_day") == F.lit(day)).select(F.input_file_name()).collect()}
+
+    untouched = files(days[0])
+    report = staging.repair_staging(spark, table, obs, loads)
+    assert sorted(tuple(row) for row in report.collect()) == [
+        (days[0], 1, 4, 4, 0, 0), (days[1], 2, 4, 4, 1, 1), (days[2], 1, 4, 0, 4, 0), (days[3], 0, 4, 0, 4, 0),
+    ]
+    assert files(days[0]) == untouched and spark.table(table).count() == 12
+    rewritten = files(days[1])
+    again = staging.repair_staging(spark, table, obs, loads).where("n_loads > 0")
+    assert again.where("n_missing + n_extra > 0").count() == 0 and files(days[1]) == rewritten
