@@ -17,6 +17,7 @@ from windvane.functions.time import as_date, as_datetime, in_day, ntz_literal
 from windvane.operators import archive as A
 from windvane.operators import gates as G
 from windvane.operators import quality as Q
+from windvane.operators.names import nearest_names, plain_name
 from windvane.operators.responses import classify, dedupe_responses, observations, one_per_response
 from windvane.operators.runlog import run_status as run_status_op
 from windvane.plans.common import days_between, resolve_day
@@ -117,6 +118,20 @@ def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.city_name_variants(one_per_response(responses), read_locations(spark, tables_dir))
 
 
+def suggest_city_names(spark: SparkSession, tables_dir: str, edits: int = 3) -> DataFrame:
+    """For each requested text that matched no location, the registered names closest in spelling.
+
+    All names with the fewest edits are given, if those are ``edits`` at most; otherwise one row without a name.
+    """
+    failed = read_responses(spark, tables_dir).where(F.col("loc_id").isNull())
+    asked = failed.groupBy(plain_name(F.col("city")).alias("asked")).agg(F.count_distinct("resp_id").alias("n_requests"))
+    names = read_locations(spark, tables_dir).groupBy(plain_name(F.col("city")).alias("name")).agg(F.count("*").alias("n_locations"))
+    near = nearest_names(asked.select("asked"), names.select("name"), edits).join(names, "name")
+    return asked.join(near, "asked", "left").select(
+        "asked", F.col("name").alias("suggestion"), "distance", "n_requests", F.coalesce("n_locations", F.lit(0)).alias("n_locations")
+    )
+
+
 def refetch_missing_polls(
     spark: SparkSession, tables_dir: str,
     start: str | dt.datetime | None = None, end: str | dt.datetime | None = None,
