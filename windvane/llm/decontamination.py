@@ -1,9 +1,9 @@
 """Benchmark passages in documents, found although some of their words were replaced.
 
 Fixed masks lay over every run of ten words and leave some places out, so a replaced
-word in such a place doesn't change the hash.  Where a document and a benchmark item
-have a hash in common, they are laid side by side at that place, and the document
-holds the passage if enough words in a row agree there.
+word in such a place doesn't change the hash.  The hashes of the benchmark and those of
+the documents are joined.  Each carries the words around its run, and where two meet,
+these are laid side by side: the document holds the passage if enough words agree there.
 """
 
 from __future__ import annotations
@@ -17,21 +17,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windvane.llm.batches import ids_and_texts, text_slices, texts_of
-from windvane.llm.words import NOT_ALPHANUMERIC, mixed, word_hashes
+from windvane.llm.batches import binary_column, ids_and_texts, joined_binary, text_slices, texts_of
+from windvane.llm.words import NOT_ALPHANUMERIC, word_hashes
+from windvane.session import work_path
 
-#: Places of a run of words that each mask looks at.
-MASKS = [(0, 1, 2, 5, 7, 9), (0, 1, 3, 4, 8, 9), (0, 2, 3, 6, 7, 8), (0, 1, 2, 3, 4, 5)]
+#: A passage of so many words (or a whole shorter item) in which four fifths of the words agree.
+PASSAGE_WORDS = 20
+#: Places of a run of SPAN words that each mask looks at.  Wherever the replaced words of a
+#: passage stand, one mask at least sees none of them in one of the passage's runs.
 SPAN = 10
-#: A passage of so many words (or a whole shorter item) in which this share of the words agrees.
-PASSAGE_WORDS, AGREEING = 20, 0.8
-#: Benchmark words that are searched in one pass over the documents; they go to every task.
-BLOCK_WORDS = 2_000_000
+MASKS = [(3, 4, 5, 7, 8), (2, 4, 6, 7, 9), (1, 5, 6, 8, 9), (0, 2, 3, 5, 8), (0, 1, 3, 6, 9), (0, 1, 2, 4, 7)]
+#: Items shorter than SPAN must agree word for word; those with fewer words than this aren't searched.
+LEAST_WORDS = 3
+#: Words that a hash carries: those before its run that a passage may begin with, and from there on.
+BEFORE, AROUND = PASSAGE_WORDS - SPAN, 2 * PASSAGE_WORDS - SPAN
+#: Bits of a hash that choose its place in the table of benchmark hashes: 16 MB, whatever the benchmark's size.
+TABLE_BITS = 27
 
 #: What separates words beyond ASCII: everything but letters, their marks, and digits.
 OTHER_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+#: Letters of scripts that put no blanks between words; each counts as a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*)"
 
-LEAK_SCHEMA = "doc_id long, item_id long, first_word long, n_words long, n_agreeing long"
+SEED_FIELDS = "hash long, place long, n_words int, around binary"
+LEAK_FIELDS = "item_id long, first_word long, n_words long, n_agreeing long"
 
 
 def passage_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -40,105 +49,116 @@ def passage_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     Case doesn't count in any alphabet, nor does whether an accent is a character of its own.
     """
     folded = pa.array([unicodedata.normalize("NFC", text).casefold() for text in texts_of(batch)], pa.large_string())
-    return word_hashes(pc.replace_substring_regex(folded, OTHER_SEPARATORS, " "), NOT_ALPHANUMERIC)
-
-
-def _seeds(words: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each mask the hashes of all runs inside one text, and where each run starts."""
-    runs = len(words) - SPAN + 1
-    if runs <= 0:
-        return
-    left = np.repeat(np.cumsum(counts), counts)[:runs] - np.arange(runs)
-    places = np.flatnonzero(left >= SPAN)
-    for number, mask in enumerate(MASKS, 1):
+    spaced = pc.replace_substring_regex(pc.replace_substring_regex(folded, OTHER_SEPARATORS, " "), UNSPACED, r" \1 ")
+    return word_hashes(spaced, NOT_ALPHANUMERIC)
+
+
+def _seeds(words: np.ndarray, counts: np.ndarray, short: Iterable[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each mask, and for whole runs of each length in ``short``: the run's length, all hashes, and where the runs start."""
+    left = np.repeat(np.cumsum(counts), counts) - np.arange(len(words))
+    patterns = [(number, SPAN, mask) for number, mask in enumerate(MASKS)] + [(SPAN + length, length, range(length)) for length in short]
+    for number, span, places in patterns:
+        starts = np.flatnonzero(left >= span)
+        runs = len(words) - span + 1
+        if not len(starts):
+            continue
         total = np.full(runs, number, np.uint64)
-        for place in mask:
+        for place in places:
             total = total * np.uint64(0x9E3779B97F4A7C15) + words[place : place + runs]
-        yield mixed(total[places]), places
-
-
-class BenchmarkBlock:
-    """Items with their words and sorted seeds, and a coarse table that rules most hashes out."""
-
-    def __init__(self, item_ids: list[int], words: list[np.ndarray]):
-        self.item_ids = np.array(item_ids, np.int64)
-        self.counts = np.array(list(map(len, words)), np.int64)
-        self.words = np.concatenate(words)
-        found = list(_seeds(self.words, self.counts))
-        hashes, places = (np.concatenate([pair[i] for pair in found]) if found else np.zeros(0, np.uint64) for i in (0, 1))
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.places = hashes[order], places[order].astype(np.int64)
-        self.coarse = np.zeros(1 << 22, bool)
-        self.coarse[self.hashes >> np.uint64(42)] = True
-
-    def leaks(self, words: np.ndarray, counts: np.ndarray) -> list[tuple[int, int, int, int, int]]:
-        """Of each text and item the passage with most agreeing words: text, item, first word, words, agreeing."""
-        sides = []
-        for hashes, places in _seeds(words, counts):
-            maybe = np.flatnonzero(self.coarse[hashes >> np.uint64(42)])
-            first, end = (np.searchsorted(self.hashes, hashes[maybe], side=side) for side in ("left", "right"))
-            hits = np.repeat(np.arange(len(maybe)), end - first)
-            nth = np.arange(len(hits)) - np.repeat(np.cumsum(end - first) - (end - first), end - first)
-            sides.append(np.stack([places[maybe[hits]], self.places[first[hits] + nth]]))
-        if not sides:
-            return []
-        at, there = np.concatenate(sides, axis=1)
-        texts, items = np.searchsorted(np.cumsum(counts), at, side="right"), np.searchsorted(np.cumsum(self.counts), there, side="right")
-        text_starts, item_starts = np.cumsum(counts) - counts, np.cumsum(self.counts) - self.counts
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for text, item, shift in np.unique(np.stack([texts, items, at - there]), axis=1).T.tolist():
-            start = max(item_starts[item], text_starts[text] - shift)
-            end = min(item_starts[item] + self.counts[item], text_starts[text] + counts[text] - shift)
-            size = min(PASSAGE_WORDS, int(self.counts[item]))
-            if end - start < size:
-                continue
-            agree = np.concatenate([[0], np.cumsum(self.words[start:end] == words[start + shift : end + shift])])
-            in_window = agree[size:] - agree[:-size]
-            top = int(in_window.max())
-            if top >= AGREEING * size and top > best.get((text, item), (0, 0, 0))[2]:
-                best[text, item] = (int(start + shift + in_window.argmax() - text_starts[text]), size, top)
-        return [(text, item, *found) for (text, item), found in best.items()]
-
-
-def _blocks(benchmark: DataFrame) -> Iterator[BenchmarkBlock]:
-    ids, words, size = [], [], 0
-    for row in benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").toLocalIterator():
-        found, _ = passage_words(pa.RecordBatch.from_pydict({"text": [row["text"]]}))
-        if len(found) < SPAN:
-            continue
-        ids, words, size = [*ids, row["item_id"]], [*words, found], size + len(found)
-        if size >= BLOCK_WORDS:
-            yield BenchmarkBlock(ids, words)
-            ids, words, size = [], [], 0
-    if ids:
-        yield BenchmarkBlock(ids, words)
+        yield span, total[starts], starts
+
+
+def _words_around(words: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The text of each run, the run's place there, and the words around it as binary, 0 beyond the text."""
+    ends = np.cumsum(counts)
+    texts = np.searchsorted(ends, starts, side="right")
+    first = ends[texts] - counts[texts]
+    places = starts[:, None] + np.arange(-BEFORE, AROUND - BEFORE)
+    inside = (places >= first[:, None]) & (places < ends[texts][:, None])
+    around = np.where(inside, words[np.clip(places, 0, len(words) - 1)], np.uint64(0))
+    return texts, starts - first, binary_column(around.ravel(), np.arange(1, len(starts) + 1) * AROUND)
+
+
+def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
+    """The hashes of all items (item_id, text), with the number of words that a passage of the item must have."""
+
+    def seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words, counts = passage_words(batch)
+            for span, hashes, starts in _seeds(words, counts, range(LEAST_WORDS, SPAN)):
+                if span < SPAN:
+                    whole = np.repeat(counts, counts)[starts] == span
+                    hashes, starts = hashes[whole], starts[whole]
+                texts, places, around = _words_around(words, counts, starts)
+                sizes = np.minimum(counts[texts], PASSAGE_WORDS).astype(np.int32)
+                columns = [batch.column("item_id").take(pa.array(texts)), pa.array(hashes.view(np.int64)), pa.array(places), pa.array(sizes), around]
+                yield pa.RecordBatch.from_arrays(columns, ["item_id", "hash", "place", "n_words", "around"])
+
+    return benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(seeds, f"item_id long, {SEED_FIELDS}")
+
+
+def hash_table(seeds: DataFrame) -> np.ndarray:
+    """One bit for each possible beginning of a hash, set where ``seeds`` have one; built in the tasks."""
+    bucket, bit = F.shiftrightunsigned("hash", 64 - TABLE_BITS + 15), F.shiftrightunsigned("hash", 64 - TABLE_BITS).bitwiseAND(32_767)
+    table = np.zeros((1 << (TABLE_BITS - 15), 4_096), np.uint8)
+    for row in seeds.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits")).toLocalIterator():
+        table[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
+
+
+def _agreeing(joined: pa.RecordBatch) -> pa.RecordBatch:
+    """Of each pair of runs the passage around them with most agreeing words, if these are enough."""
+    here, there = (joined_binary(joined.column(name), "uint64")[0].reshape(-1, AROUND) for name in ("around", "item_around"))
+    sizes = joined.column("n_words").to_numpy()
+    outside = np.pad(np.cumsum((here == 0) | (there == 0), axis=1), ((0, 0), (1, 0)))
+    agree = np.pad(np.cumsum((here == there) & (here != 0), axis=1), ((0, 0), (1, 0)))
+    first, top = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
+    for size in np.unique(sizes).tolist():
+        rows = np.flatnonzero(sizes == size)
+        in_window = np.where(outside[rows, size:] == outside[rows, :-size], agree[rows, size:] - agree[rows, :-size], 0)
+        first[rows], top[rows] = in_window.argmax(axis=1), in_window.max(axis=1)
+    kept = np.flatnonzero(np.where(sizes < SPAN, top == sizes, 5 * top >= 4 * sizes))
+    found = [joined.column("place").to_numpy()[kept] - BEFORE + first[kept], sizes[kept].astype(np.int64), top[kept]]
+    ids = [joined.column(name).take(pa.array(kept)) for name in ("doc_id", "text_key", "item_id")]
+    return pa.RecordBatch.from_arrays([*ids, *map(pa.array, found)], ["doc_id", "text_key", "item_id", "first_word", "n_words", "n_agreeing"])
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which of ``docs`` (doc_id, text) hold a passage of which item of ``benchmark`` (item_id, text).
 
-    One row for each such document and item, with the passage's first word in the
-    document (from 0), its length, and how many of its words agree.  Words are runs of
-    letters and digits of any alphabet, and case doesn't count.  Null texts hold nothing; items with fewer than
-    ten words are too short to tell a leak from chance and aren't searched.  A benchmark of
-    more than BLOCK_WORDS words is searched in blocks, each in a pass of its own.
+    One row for each such document and item, with the passage's first word in the document
+    (from 0), its length, and how many of its words agree; of several passages that with most
+    agreeing words, then the first.  Rows with the same doc_id (or none) and the same text count as one
+    document.  Words are runs of letters and digits of any alphabet, single letters in scripts
+    without blanks, and case doesn't count.  A passage has PASSAGE_WORDS words, or is a whole
+    shorter item, and four fifths of its words agree; items with fewer than SPAN words must
+    agree word for word.  Null and empty texts hold nothing, and neither is an item of fewer
+    than LEAST_WORDS words searched, which any text may hold by chance.
     """
-    docs = ids_and_texts(docs)
-
-    def searched(block: BenchmarkBlock) -> DataFrame:
-        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                found = block.leaks(*passage_words(batch))
-                rows = [(text, int(block.item_ids[item]), *rest) for text, item, *rest in found]
-                texts, *columns = (pa.array([row[i] for row in rows], pa.int64()) for i in range(5))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(texts), *columns], ["doc_id", "item_id", "first_word", "n_words", "n_agreeing"])
-
-        return docs.mapInArrow(search, LEAK_SCHEMA)
-
-    leaks = docs.sparkSession.createDataFrame([], LEAK_SCHEMA)
-    for block in _blocks(benchmark):
-        leaks = leaks.union(searched(block))
-    return leaks
+    spark = docs.sparkSession
+    path = work_path(spark, "benchmark-seeds")
+    benchmark_seeds(benchmark).write.parquet(path)
+    seeds = spark.read.parquet(path)
+    table = spark.sparkContext.broadcast(hash_table(seeds))
+    short = [row["n_words"] for row in seeds.where(F.col("n_words") < SPAN).select("n_words").distinct().collect()]
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words, counts = passage_words(batch)
+            for _, hashes, starts in _seeds(words, counts, short):
+                begin = hashes >> np.uint64(64 - TABLE_BITS)
+                known = np.flatnonzero((table.value[begin >> np.uint64(3)] >> (begin & np.uint64(7)).astype(np.uint8)) & 1)
+                if len(known):
+                    texts, places, around = _words_around(words, counts, starts[known])
+                    ids = [batch.column(name).take(pa.array(texts)) for name in ("doc_id", "text_key")]
+                    yield pa.RecordBatch.from_arrays([*ids, pa.array(hashes[known].view(np.int64)), pa.array(places), around], ["doc_id", "text_key", "hash", "place", "around"])
+
+    keyed = ids_and_texts(docs).withColumn("text_key", F.xxhash64("text"))
+    runs = keyed.mapInArrow(search, "doc_id long, text_key long, hash long, place long, around binary")
+    met = runs.join(seeds.select("hash", "item_id", "n_words", F.col("around").alias("item_around")), "hash")
+    passages = met.mapInArrow(lambda batches: map(_agreeing, batches), f"doc_id long, text_key long, {LEAK_FIELDS}")
+    best = F.max_by(F.struct("first_word", "n_words", "n_agreeing"), F.struct("n_agreeing", -F.col("first_word"))).alias("best")
+    return passages.groupBy("doc_id", "text_key", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
