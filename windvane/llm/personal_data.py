@@ -4,8 +4,9 @@ Everything here is built from column functions, so the work stays in Spark's own
 
 Four patterns find e-mail addresses, IP addresses, card numbers and phone numbers.  Phone,
 card and account numbers are also written differently, so every long group of digits is a
-candidate.  Three labelers vote on each: one on its form, one on words of a short list near
-it, one on the characters around it.  Nobody labels by hand: expectation-maximisation estimates from
+candidate.  Four labelers vote on each: one on its form, one looks its first digits up in a
+gazetteer of calling codes and card issuers, one reads the words near it, and one the
+characters around it.  Nobody labels by hand: expectation-maximisation estimates from
 the votes alone how reliable each labeler is and how likely each candidate is personal data,
 and a classifier on the span's own features learns from these estimates and decides.
 """
@@ -34,22 +35,47 @@ NUMBERS = rf"(?<![A-Za-z0-9.+-])(?:{WHOLE_NUMBER}(?=[\x20/]{{1,2}}(?:{WHOLE_NUMB
 NUMBER_DIGITS = 9
 #: A text without this has no match of the pattern.
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
+#: Calling codes of countries, and first digits of the numbers that card issuers give out.
+CALLING_CODES = (
+    "1|7|20|21[12368]|22[0-9]|23[0-9]|24[0-9]|25[0-8]|26[0-9]|27|29[01789]|3[0-469]|35[0-9]|37[0-8]|38[0-35-79]|4[013-9]|42[013]|50[0-9]|5[1-8]|59[0-9]|"
+    "6[0-6]|67[02-9]|68[0-35-9]|69[0-2]|8[1246]|85[02356]|88[06]|9[0-58]|96[0-8]|97[0-7]|99[2-68]"
+)
+CARD_ISSUERS = "222[1-9]|22[3-9]|2[3-6]|27[01]|2720|30[0-5]|34|352[89]|35[3-8]|3[678]|4|5[1-5]|6011|62|64[4-9]|65"
 #: Words that stand near personal numbers, and words that stand near other numbers.
 NEAR_WORDS = r"(?i)\b(phone|tel|telephone|mobile|cell|fax|call|contact|account|iban|card|passport|ssn)\b"
 OTHER_WORDS = r"(?i)\b(version|page|pages|chapter|section|isbn|issn|doi|order|invoice|model|date)\b"
 PLACEHOLDERS = {"email": "<EMAIL>", "ip": "<IP>", "card": "<CARD>", "phone": "<PHONE>", "number": "<NUMBER>"}
 CONTEXT = 30
+#: Bytes of a string that grows match by match; then it is put aside, so that long texts aren't copied each time.
+PIECE_BYTES = 2_000
 
 
 def _text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def _with_piece(so_far: Column, *new: Column) -> list[Column]:
+    """The fields ``piece`` and ``pieces`` of an aggregation's state after appending strings.
+
+    Appending to an array copies all its elements, so strings are gathered in pieces first.
+    """
+    full = F.octet_length(so_far["piece"]) > PIECE_BYTES
+    piece = F.concat(F.when(full, "").otherwise(so_far["piece"]), *new)
+    return [piece.alias("piece"), F.when(full, F.concat(so_far["pieces"], F.array(so_far["piece"]))).otherwise(so_far["pieces"]).alias("pieces")]
+
+
+def _no_pieces() -> list[Column]:
+    return [F.lit("").alias("piece"), F.expr("cast(array() as array<string>)").alias("pieces")]
+
+
+def _all_pieces(state: Column, *last: Column) -> Column:
+    return F.concat(F.array_join(state["pieces"], ""), state["piece"], *last)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches with their spans in characters: array of (value, start, end), the end exclusive.
 
-    The texts between the matches tell how far apart they are.  The starts are gathered in
-    a string, since appending to an array copies it element by element each time.
+    The texts between the matches tell how far apart they are.
     """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
@@ -57,9 +83,9 @@ def matches(text: Column, pattern: str) -> Column:
 
     def step(so_far: Column, pair: Column) -> Column:
         start = so_far["at"] + pair["gap"]
-        return F.struct((start + F.length(pair["value"])).alias("at"), F.concat(so_far["starts"], start.cast("string"), F.lit(",")).alias("starts"))
+        return F.struct((start + F.length(pair["value"])).alias("at"), *_with_piece(so_far, start.cast("string"), F.lit(",")))
 
-    starts = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("starts")), step, lambda state: F.split(state["starts"], ","))
+    starts = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), *_no_pieces()), step, lambda state: F.split(_all_pieces(state), ","))
 
     def span(pair: Column) -> Column:
         start = pair["start"].cast("int")
@@ -107,12 +133,12 @@ def pattern_spans(text: Column) -> Column:
     return F.concat(*[of(kind, pattern) for kind, pattern in PATTERNS.items()])
 
 
-def _choice(cases: list[tuple[Column, str]], otherwise: str) -> Column:
+def _choice(cases: list[tuple[Column, str | Column]], otherwise: str) -> Column:
     return reduce(lambda chain, case: chain.when(*case), cases[1:], F.when(*cases[0])).otherwise(otherwise)
 
 
 def _votes(span: Column, text: Column) -> list[Column]:
-    """For, against or neither, by form, by the words near, and by the characters around."""
+    """For, against or neither, by form, by gazetteer, by the words near, and by the characters around."""
     value, digits = span["value"], _digits(span["value"])
     near = F.substring(text, F.greatest(span["start"] + 1 - CONTEXT, F.lit(1)), F.least(span["start"], F.lit(CONTEXT)))
     after = F.substring(text, span["end"] + 1, F.lit(1))
@@ -126,9 +152,16 @@ def _votes(span: Column, text: Column) -> list[Column]:
         ],
         "neither",
     )
+    listed = _choice(
+        [
+            (dialled, F.when(digits.rlike(f"^00(?:{CALLING_CODES})"), "for").otherwise("against")),
+            (long_number, F.when(digits.rlike(f"^(?:{CARD_ISSUERS})"), "for").otherwise("against")),
+        ],
+        "neither",
+    )
     words = _choice([(near.rlike(NEAR_WORDS), "for"), (near.rlike(OTHER_WORDS), "against")], "neither")
     around = _choice([(near.rlike(r"[A-Za-z0-9$€£#=/]$") | after.rlike("[A-Za-z0-9%$€£=/]"), "against"), (near.rlike(r"[:(]\s?$"), "for")], "neither")
-    return [form, words, around]
+    return [form, listed, words, around]
 
 
 def _features(span: Column) -> list[Column]:
@@ -234,10 +267,10 @@ def redacted(text: Column, spans: Column) -> Column:
         start, end = span["start"], -span["back"]
         between = F.substring(text, state["at"] + 1, F.greatest(start - state["at"], F.lit(0)))
         name = F.when(start >= state["at"], names[span["kind"]]).otherwise("")
-        return F.struct(F.greatest(state["at"], end).alias("at"), F.concat(state["done"], between, name).alias("done"))
+        return F.struct(F.greatest(state["at"], end).alias("at"), *_with_piece(state, between, name))
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    whole = F.aggregate(ordered, begin, step, lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text))))
+    begin = F.struct(F.lit(0).alias("at"), *_no_pieces())
+    whole = F.aggregate(ordered, begin, step, lambda state: _all_pieces(state, F.substring(text, state["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
