@@ -3,9 +3,9 @@
 The patterns find assignments to names such as ``password``, access keys and long hex
 strings.  Other long strings are candidates too.  A convolutional network reads every
 finding and candidate with the characters around it and gives the chance that it is a
-secret; long ones are read in overlapping windows, and the highest chance counts.  It learns from labelled findings; half of them are held back to calibrate
-its chances and to set the threshold, the highest one that still finds the asked share of
-the held-back secrets.
+secret; long ones are read in overlapping windows, and the highest chance counts.  It
+learns from labelled findings; half of them are held back to calibrate its chances and to
+set the threshold, which must find the asked share of the held-back secrets.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ PATTERNS = {
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
+#: Words, host names, paths, dates and numbers: parts of letters in the case of a word, perhaps with a number, or of few digits.
+HARMLESS = re.compile(r"[+/_.=-]*(?:(?:[A-Z]?[a-z]{1,20}[0-9]{0,3}|[A-Z]{1,20}|[0-9]{1,4}|[0-9]{2}T[0-9]{2})(?:[+/_.=-]+|$))+")
 #: A window has so many characters before a place in a candidate, from there on, and after these.
 BEFORE, WITHIN, AFTER = 24, 40, 12
 #: From one window of a long candidate to the next.
@@ -54,11 +56,14 @@ def pattern_findings(text: str) -> list[tuple[str, int, int]]:
 
 
 def other_candidates(text: str, found: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
-    """Long strings that overlap no finding."""
-    spans = []
+    """Long strings that overlap no finding; ``found`` is in order of starts."""
+    spans, passed, reached = [], 0, 0
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
-        if not any(s < end and start < e for _, s, e in found):
+        while passed < len(found) and found[passed][1] < end:
+            reached = max(reached, found[passed][2])
+            passed += 1
+        if reached <= start:
             spans.append((start, end))
     return spans
 
@@ -131,13 +136,21 @@ class CharacterNetwork:
                     value -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
 
     def calibrate(self, codes: np.ndarray, secret: np.ndarray, recall: float) -> None:
-        """Fit the chances to held-back findings, and set the highest threshold with the asked recall."""
+        """Fit the chances to held-back findings, and set a threshold with the asked recall.
+
+        It lies halfway, in log odds, between the highest such threshold and the next
+        harmless finding below it: all thresholds there accept the same held-back findings,
+        and secrets in surroundings that training didn't show score a little lower.
+        """
         logit = self._forward(codes)[-1]
         for _ in range(200):
             error = 1 / (1 + np.exp(-np.clip(self.slope * logit + self.shift, -30, 30))) - secret
             self.slope -= 0.1 * (np.mean(error * logit) + 0.01 * (self.slope - 1))
             self.shift -= 0.1 * np.mean(error)
-        self.threshold = float(np.quantile(self.chances(codes[secret == 1]), 1 - recall, method="lower"))
+        odds = self.slope * logit + self.shift
+        highest = np.quantile(odds[secret == 1], 1 - recall, method="lower")
+        below = odds[(secret == 0) & (odds < highest)].max(initial=-30.0)
+        self.threshold = float(1 / (1 + np.exp(-(highest + below) / 2)))
 
     def chances(self, codes: np.ndarray) -> np.ndarray:
         logits = [self._forward(codes[at : at + BLOCK_WINDOWS])[-1] for at in range(0, len(codes), BLOCK_WINDOWS)]
@@ -166,9 +179,9 @@ def train_network(findings: pd.DataFrame, recall: float = RECALL) -> CharacterNe
 
 
 def labelled_findings(docs: DataFrame) -> DataFrame:
-    """Findings whose label is sure: assignments and access keys are secrets, candidates without a pattern aren't.
+    """Findings whose label is sure: assignments and access keys are secrets, words, host names and paths aren't.
 
-    One row for each window: ``codes``, ``secret`` and ``pick``, a hash of the window.
+    Other strings without a pattern may be either and teach nothing.  One row for each window: ``codes``, ``secret`` and ``pick``, a hash of the window.
     """
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +190,7 @@ def labelled_findings(docs: DataFrame) -> DataFrame:
             for text in texts_of(batch):
                 found = pattern_findings(text)
                 rows += [(codes, 1) for finding in found if finding[0] != "hex" for codes in character_codes(text, *finding)]
-                rows += [(codes, 0) for span in other_candidates(text, found) for codes in character_codes(text, "network", *span)]
+                rows += [(codes, 0) for span in other_candidates(text, found) if HARMLESS.fullmatch(text, *span) for codes in character_codes(text, "network", *span)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.int32())], ["codes", "secret"])
 
     return docs.select("text").mapInArrow(label, "codes binary, secret int").withColumn("pick", F.xxhash64("codes"))
