@@ -4,7 +4,7 @@ Vectors are dealt to shards of bounded size.  A shard's graph has layers: the lo
 holds all its vectors, each higher one about a sixteenth of the one below.  A layer is a
 flat array with the neighbours of each member.  A search goes down the layers to the
 nearest member it can reach, widens to a list of near vectors in the lowest layer, and
-the lists of all shards are merged.  Since a shard is small, the neighbours come from an
+the lists of all shards are merged.  Each graph stays in one task, and the queries pass by.  Since a shard is small, the neighbours come from an
 exact block-wise comparison inside it instead of from one insertion after another.
 
 Equal vectors are stored once, with the smallest of their ids, so that a vector which is
@@ -117,43 +117,54 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
-def _packed(group: pd.DataFrame, name: str) -> dict:
-    return {name: np.stack(group["embedding"]).astype("<f8").tobytes()}
-
-
 def _index(group: pd.DataFrame) -> pd.DataFrame:
     """One row with a shard's vectors, their ids and its layers."""
     group = group.sort_values("vec_id")
     layers = build_layers(_unit(np.stack(group["embedding"])))
     ids = np.concatenate(list(group["ids"])).astype("<i8")
     row = {"size": group["size"].iloc[0], "shard": group["shard"].iloc[0], "ids": ids.tobytes(), "id_counts": group["ids"].map(len).to_numpy("<i4").tobytes()}
-    row |= _packed(group, "vectors") | {"members": [m.astype("<i4").tobytes() for m, _ in layers], "neighbours": [n.astype("<i4").tobytes() for _, n in layers]}
+    row |= {"vectors": np.stack(group["embedding"]).astype("<f8").tobytes(), "members": [m.astype("<i4").tobytes() for m, _ in layers], "neighbours": [n.astype("<i4").tobytes() for _, n in layers]}
     return pd.DataFrame([row])
 
 
-def _query_block(group: pd.DataFrame) -> pd.DataFrame:
-    row = {"size": group["size"].iloc[0], "block": group["block"].iloc[0], "query_ids": group["vec_id"].to_numpy("<i8").tobytes()}
-    return pd.DataFrame([row | _packed(group, "queries")])
+class _Shard:
+    """A shard's graph as it was stored, and the search in it."""
+
+    def __init__(self, row: pd.Series):
+        self.vectors = np.frombuffer(row["vectors"], "<f8").reshape(-1, row["size"])
+        self.units = _unit(self.vectors)
+        self.ids, self.id_ends = np.frombuffer(row["ids"], "<i8"), np.cumsum(np.frombuffer(row["id_counts"], "<i4"))
+        self.layers = [(np.frombuffer(m, "<i4"), np.frombuffer(n, "<i4").reshape(len(m) // 4, -1)) for m, n in zip(row["members"], row["neighbours"])]
+
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, count: int) -> pd.DataFrame:
+        """The ``count`` nearest of the shard's vectors for each query, all ids of equal vectors included."""
+        found = search_layers(self.units, self.layers, _unit(queries), count + 1)
+        query, nth = np.nonzero(found >= 0)
+        place = found[query, nth]
+        a, b = queries[query], self.vectors[place]
+        score = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
+        sizes = np.diff(np.concatenate([[0], self.id_ends]))[place]
+        each = np.repeat(np.arange(len(place)), sizes)
+        vec_id = self.ids[np.arange(len(each)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + (self.id_ends[place] - sizes)[each]]
+        result = pd.DataFrame({"query_id": query_ids[query[each]], "vec_id": vec_id, "score": score[each]})
+        result = result[result["query_id"] != result["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        return result.groupby("query_id").head(count)
 
 
 def _search(count: int):
+    """Rows come by shard: first its graph, which is loaded once, then all queries, in as many batches as they take."""
+
     def search(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for row in (row for frame in frames for row in frame.itertuples()):
-            vectors, queries = (np.frombuffer(x, "<f8").reshape(-1, row.size) for x in (row.vectors, row.queries))
-            query_ids, ids = np.frombuffer(row.query_ids, "<i8"), np.frombuffer(row.ids, "<i8")
-            id_ends = np.cumsum(np.frombuffer(row.id_counts, "<i4"))
-            layers = [(np.frombuffer(m, "<i4"), np.frombuffer(n, "<i4").reshape(len(m) // 4, -1)) for m, n in zip(row.members, row.neighbours)]
-            found = search_layers(_unit(vectors), layers, _unit(queries), count + 1)
-            query, nth = np.nonzero(found >= 0)
-            place = found[query, nth]
-            a, b = queries[query], vectors[place]
-            score = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
-            sizes = np.diff(np.concatenate([[0], id_ends]))[place]
-            each = np.repeat(np.arange(len(place)), sizes)
-            vec_id = ids[np.arange(len(each)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + (id_ends[place] - sizes)[each]]
-            result = pd.DataFrame({"query_id": query_ids[query[each]], "vec_id": vec_id, "score": score[each]})
-            result = result[result["query_id"] != result["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-            yield result.groupby("query_id").head(count)
+        loaded, shard = None, None
+        for frame in frames:
+            for key, rows in frame.groupby(["size", "shard"], sort=False):
+                if not rows["is_query"].iloc[0]:
+                    loaded, shard = key, _Shard(rows.iloc[0])
+                    rows = rows.iloc[1:]
+                # A shard without vectors of the queries' length has no graph.
+                for start in range(0, len(rows) if key == loaded else 0, QUERY_BLOCK):
+                    block = rows.iloc[start : start + QUERY_BLOCK]
+                    yield shard.nearest(block["vec_id"].to_numpy(), np.stack(block["embedding"]), count)
 
     return search
 
@@ -174,17 +185,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 5) -> D
     path = work_path(spark, "distinct-vectors")
     few.groupBy("embedding", "size").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).write.parquet(path)
     distinct = spark.read.parquet(path).withColumn("vec_id", F.col("ids")[0])
-    shards, blocks = -(-distinct.count() // SHARD_VECTORS), -(-queries.count() // QUERY_BLOCK)
-    if not shards or not blocks:
+    shards = -(-distinct.count() // SHARD_VECTORS)
+    if not shards:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sharded = distinct.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
     index_path = work_path(spark, "vector-graphs")
     index_schema = "size int, shard long, ids binary, id_counts binary, vectors binary, members array<binary>, neighbours array<binary>"
     sharded.groupBy("size", "shard").applyInPandas(_index, index_schema).write.parquet(index_path)
-    blocked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    packed = blocked.groupBy("size", "block").applyInPandas(_query_block, "size int, block long, query_ids binary, queries binary")
-    asked = packed.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
-    together = spark.read.parquet(index_path).join(asked, ["size", "shard"]).repartition(shards * blocks, "shard", "block")
+    graphs = spark.read.parquet(index_path).withColumns({"is_query": F.lit(False), "vec_id": F.lit(0).cast("long")})
+    asked = queries.withColumns({"is_query": F.lit(True), "shard": F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))})
+    together = graphs.unionByName(asked, allowMissingColumns=True).repartition(2 * shards, "size", "shard").sortWithinPartitions("size", "shard", "is_query")
     found = together.mapInPandas(_search(count), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
