@@ -40,6 +40,14 @@ def test_nearest_names_equal_a_full_comparison(spark, most):
     assert len(rows) == len(set(rows)) and set(rows) == set().union(*(closest(a, names, most) for a in asked))
 
 
+def test_the_search_is_shared_among_tasks(spark):
+    """Few texts make many comparisons, which one task must not do alone."""
+    texts = spark.range(400).selectExpr("concat('place ', id) asked")
+    found = nearest_names(texts, texts.withColumnRenamed("asked", "name"), 1)
+    assert found.count() == 400
+    assert "RoundRobinPartitioning" in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
 def test_suggestions_for_requests_without_a_location(spark, folder, request):
     tables = request.getfixturevalue(folder)

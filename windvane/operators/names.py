@@ -1,13 +1,16 @@
 """Registered names that are spelt almost like a given text, without comparing all pairs.
 
-A name that is cut into one part more than there are edits keeps at least one part whole,
-and edits move that part by as many places at most.  So texts and names meet where they
-share a part in such a place, and only these pairs have their edits counted.
+A name that is cut into two parts more than there are edits keeps at least two parts whole,
+and edits move these by a few places at most.  So texts and names meet where they share
+two parts in such places, and only these pairs have their edits counted.  One part alone
+would be a syllable that many names have.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import combinations, product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,7 +20,16 @@ def plain_name(text: Column) -> Column:
 
 
 def _part_start(length: Column, part: Column, edits: int) -> Column:
-    return F.floor(length * part / (edits + 1)).cast("int")
+    return F.floor(length * part / (edits + 2)).cast("int")
+
+
+def _two_parts(text: str, edits: int, shifts: tuple[Column, Column]) -> Column:
+    """Hash of two parts of ``text``, cut as a name of ``length`` is and moved by ``shifts``."""
+    pieces = []
+    for part, shift in zip((F.col("parts.one"), F.col("parts.two")), shifts):
+        start = _part_start(F.col("length"), part, edits)
+        pieces.append(F.substr(text, start + shift + 1, _part_start(F.col("length"), part + 1, edits) - start))
+    return F.xxhash64("length", "parts", *pieces)
 
 
 def nearest_names(texts: DataFrame, names: DataFrame, edits: int) -> DataFrame:
@@ -25,19 +37,24 @@ def nearest_names(texts: DataFrame, names: DataFrame, edits: int) -> DataFrame:
 
     Both hold distinct texts.  An edit inserts, deletes or replaces one character.  Texts without such a name have no row.
     """
-    parts, length = F.explode(F.sequence(F.lit(0), F.lit(edits))), F.col("length")
-    start = _part_start(length, F.col("part"), edits)
-    size = _part_start(length, F.col("part") + 1, edits) - start
-    cut = names.withColumn("length", F.length("name")).withColumn("part", parts)
-    cut = cut.select("name", "length", "part", F.substr("name", start + 1, size).alias("piece"))
-
-    own = F.length("asked")
-    looking = texts.withColumn("length", F.explode(F.sequence(F.greatest(own - edits, F.lit(0)), own + edits))).withColumn("part", parts)
-    looking = looking.withColumn("shift", F.explode(F.sequence(F.lit(-edits), F.lit(edits)))).withColumn("at", start + F.col("shift"))
-    looking = looking.where((F.col("at") >= 0) & (F.col("at") + size <= own))
-    looking = looking.select("asked", "length", "part", F.substr("asked", F.col("at") + 1, size).alias("piece")).distinct()
-
-    pairs = looking.join(cut, ["length", "part", "piece"]).select("asked", "name").distinct()
-    near = pairs.withColumn("distance", F.levenshtein("asked", "name")).where(F.col("distance") <= edits)
-    least = near.groupBy("asked").agg(F.min("distance").alias("distance"))
-    return near.join(least, ["asked", "distance"]).select("asked", "name", "distance")
+    pairs = [F.struct(F.lit(one).alias("one"), F.lit(two).alias("two")) for one, two in combinations(range(edits + 2), 2)]
+    unmoved = F.lit(0), F.lit(0)
+    cut = names.withColumn("length", F.length("name")).withColumn("parts", F.explode(F.array(*pairs)))
+    cut = cut.select("name", _two_parts("name", edits, unmoved).alias("key"))
+
+    # Each insertion or deletion moves what follows by one place: before the first part, between the two, or after them.
+    steps = range(-edits, edits + 1)
+    moves = [(a, a + b, a + b + c) for a, b, c in product(steps, repeat=3) if abs(a) + abs(b) + abs(c) <= edits]
+    moves = [F.struct(*[F.lit(n).alias(name) for n, name in zip(move, ("one", "two", "end"))]) for move in moves]
+    # The texts take little space but much work: a fixed number of partitions keeps them from being merged into one task.
+    spread = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    looking = spread.withColumn("move", F.explode(F.array(*moves))).withColumn("length", F.length("asked") - F.col("move.end"))
+    looking = looking.where("length >= 0").withColumn("parts", F.explode(F.array(*pairs)))
+    at = [_part_start(F.col("length"), F.col(f"parts.{part}"), edits) + F.col(f"move.{part}") for part in ("one", "two")]
+    looking = looking.where((at[0] >= 0) & (at[1] >= 0))
+    looking = looking.select("asked", _two_parts("asked", edits, (F.col("move.one"), F.col("move.two"))).alias("key"))
+
+    distance = F.levenshtein("asked", "name", edits)
+    near = looking.join(cut, "key").select("asked", "name", distance.alias("distance")).where("distance >= 0").distinct()
+    nearest = F.rank().over(Window.partitionBy("asked").orderBy("distance"))
+    return near.withColumn("place", nearest).where("place = 1").select("asked", "name", "distance")
