@@ -76,6 +76,14 @@ def test_neighbours_equal_a_full_comparison(spark, n):
             assert [r.neighbour_id for r in mine] == [loc_id for _, loc_id in right]
 
 
+def test_the_neighbour_search_is_shared_among_tasks(spark):
+    """Few locations make many pairs, which must not be merged into one task."""
+    places = spark.range(300).selectExpr("id loc_id", "id % 90 + 0D lat", "id % 170 + 0D lon")
+    found = nearest_locations(places, 5)
+    assert found.count() == 1500
+    assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
+
+
 def test_with_few_locations_all_others_are_neighbours(spark):
     table = spark.createDataFrame([(1, 10.0, 10.0), (2, -10.0, -170.0), (3, 80.0, 0.0)], "loc_id long, lat double, lon double")
     assert sorted((r.loc_id, r.neighbour_id) for r in nearest_locations(table, 5).collect()) == [(1, 2), (1, 3), (2, 1), (2, 3), (3, 1), (3, 2)]

@@ -47,18 +47,21 @@ def nearest_locations(locations: DataFrame, n: int) -> DataFrame:
     crowded = cells.groupBy(*cube).agg(F.count("*").alias("n_inside")).where(F.col("n_inside") > n)
     finest = cells.join(crowded, cube).groupBy("loc_id").agg(F.max("level").alias("search_level"))
     searching = placed.join(finest, "loc_id", "left").withColumn("level", F.coalesce("search_level", F.lit(0)))
+    # Locations take little space but much work: a fixed number of partitions keeps them from being merged into few tasks.
+    partitions = int(locations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    searching = searching.repartition(partitions)
     around = [F.explode(F.array(*map(F.lit, range(-2, 3)))).alias(f"{axis}_step") for axis in "xyz"]
     for step in around:
         searching = searching.select("*", step)
     searching = searching.select(
         "loc_id", "lat", "lon", "level", *[(_cell(axis, F.col("level")) + F.col(f"{axis}_step")).alias(f"{axis}_cell") for axis in "xyz"]
-    )
+    ).repartition(partitions, *cube)
     # Of many locations at one position only the first few can be anyone's neighbours.
     at_position = Window.partitionBy("level", "lat", "lon").orderBy("loc_id")
     found = cells.withColumn("nth", F.row_number().over(at_position)).where(F.col("nth") <= n + 1)
     found = found.select(*cube, F.col("loc_id").alias("neighbour_id"), F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"))
     km = great_circle_km(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
-    pairs = searching.join(found, cube).where("loc_id <> neighbour_id").select("loc_id", "neighbour_id", km.alias("km"))
+    pairs = searching.hint("merge").join(found, cube).where("loc_id <> neighbour_id").select("loc_id", "neighbour_id", km.alias("km"))
     nearest = Window.partitionBy("loc_id").orderBy("km", "neighbour_id")
     return pairs.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= n)
 
