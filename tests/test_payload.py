@@ -143,3 +143,16 @@ def test_reason_parses_each_body_once(spark):
     df = _frame(spark).select(P.reject_reason(F.col("status"), P.parse_payload(F.col("body"))).alias("r"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "CASE WHEN" not in plan.upper()
+
+
+def test_fields_come_from_one_cast_of_the_body(spark):
+    payload = P.parse_payload(F.col("body"))
+    df = _frame(spark).select(P.reject_reason(F.col("status"), payload), P.measure(payload, "temp"), P.extra_measures(payload))
+    assert "$.main" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_numbers_keep_their_value_in_every_notation(spark):
+    texts = ["5", "-0.1", "18.50", "1e-7", "-2.5E3", "12345678901234.567", "123456789012345678901", "0.30000000000000004", "null"]
+    bodies = spark.createDataFrame([(i, f'{{"main": {{"temp": {text}}}}}') for i, text in enumerate(texts)], "i int, body string")
+    got = bodies.select("i", P.measure(P.parse_payload(F.col("body")), "temp").alias("temp")).orderBy("i").collect()
+    assert [row["temp"] for row in got] == [json.loads(text, parse_int=float) for text in texts]
